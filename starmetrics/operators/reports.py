@@ -6,17 +6,17 @@ is NULL or missing from the dimension therefore merge into one row with NULL
 attributes, and a dimension key loaded twice multiplies its lines.
 
 Plan shape: the fact side is filtered (``order_date IS NOT NULL`` reaches the
-Parquet scan) and pruned to the columns used; the join is an equi-join that
-Spark broadcasts only when the dimension's estimated size is under the
-broadcast threshold and otherwise shuffles (AQE splits skewed partitions, for
-example a hot product). The distinct counts are planned with Spark's
-expand-and-pre-aggregate strategy, which shuffles on (group, distinct value)
-first, so one hot group never lands whole in one task.
+Parquet scan) and pruned to the columns used, then aggregated per fact key
+before anything is joined (see ``entity_measures``), so only per-entity rows
+meet the dimension. The distinct counts use Spark's expand-and-pre-aggregate
+strategy, which shuffles on (key, distinct value) first, so one hot key (a
+product on a tenth of all lines) never lands whole in one task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,38 +78,104 @@ def as_of_column(as_of: dt.date | str | None) -> Column:
     return F.lit(as_of)
 
 
-def _customer_lines(fact: DataFrame, customers: DataFrame, as_of: Column) -> DataFrame:
-    """Dated lines joined to customer attributes, with name and age computed on the dimension side."""
-    lines = fact.where(F.col("order_date").isNotNull()).select(
-        "order_number",
-        "product_key",
-        F.col("customer_key").alias("line_customer_key"),
-        "order_date",
-        "sales_amount",
-        "quantity",
-    )
-    dim = customers.select(
-        "customer_key",
-        "customer_number",
-        concat_null_empty("first_name", F.lit(" "), "last_name").alias("customer_name"),
-        years_between_boundaries("birthdate", as_of).alias("age"),
+@dataclass(frozen=True)
+class Measure:
+    """One report measure, aggregated per fact key first and then per report group.
+
+    ``kind`` is ``sum`` or ``count`` (additive: a dimension key loaded m times
+    multiplies it by m, as the line-level join would), ``min`` / ``max``, or
+    ``distinct`` (a count of distinct values, which only the lines can give).
+    """
+
+    name: str
+    kind: str
+    expr: Column
+    result_type: str | None = "long"
+
+    def cast(self, c: Column) -> Column:
+        if self.kind in ("min", "max") or self.result_type is None:
+            return c
+        return c.cast(self.result_type)
+
+
+def _line_agg(m: Measure) -> Column:
+    fn = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max, "distinct": F.countDistinct}[m.kind]
+    return m.cast(fn(m.expr)).alias(m.name)
+
+
+def _regroup_agg(m: Measure) -> Column:
+    col = F.col(m.name)
+    if m.kind in ("sum", "count"):
+        return m.cast(F.sum(col)).alias(m.name)
+    if m.kind == "min":
+        return F.min(col).alias(m.name)
+    # max, and distinct counts: every row of a group comes from the same fact key.
+    return F.max(col).alias(m.name)
+
+
+def entity_measures(
+    dated: DataFrame,
+    key: str,
+    dimension: DataFrame,
+    attributes: list[Column],
+    orphan_attributes: list[Column],
+    measures: list[Measure],
+) -> DataFrame:
+    """Measures per dimension group (key plus ``attributes``) of lines left-joined to the dimension.
+
+    Equivalent to joining every line to every dimension row with an equal key
+    and grouping by the dimension's key and attributes, with all unmatched
+    lines (NULL or missing key) merged into one group whose attributes are
+    ``orphan_attributes``. It is computed fact-first so that no line-level
+    data crosses a join:
+
+    1. aggregate the lines per fact key (one shuffle of pre-aggregated data;
+       distinct counts use Spark's expand-and-pre-aggregate plan, so a hot key
+       is split across tasks);
+    2. join those per-key rows to the dimension's rows and regroup by the
+       dimension attributes (per-entity data only);
+    3. compute the merged orphan group from just the orphan lines, found by a
+       semi-join against the orphan keys; adaptive execution broadcasts the
+       orphan keys only after measuring them, and shuffles otherwise.
+    """
+    per_key = dated.groupBy(key).agg(*[_line_agg(m) for m in measures])
+    dim = dimension.where(F.col(key).isNotNull()).select(F.col(key), *attributes)
+    attr_names = [c for c in dim.columns if c != key]
+    known = per_key.join(dim, key, "inner").groupBy(key, *attr_names).agg(*[_regroup_agg(m) for m in measures])
+    dim_keys = dim.select(key).distinct()
+    orphan_keys = per_key.select(key).join(dim_keys, key, "left_anti").select(F.col(key).alias("_orphan_key"))
+    orphan_lines = dated.join(orphan_keys, dated[key].eqNullSafe(F.col("_orphan_key")), "left_semi")
+    orphans = (
+        orphan_lines.agg(F.count(F.lit(1)).alias("_lines"), *[_line_agg(m) for m in measures])
+        .where(F.col("_lines") > 0)
+        .select(F.lit(None).cast(dim.schema[key].dataType).alias(key), *orphan_attributes, *[m.name for m in measures])
     )
-    joined = lines.join(dim, lines["line_customer_key"] == dim["customer_key"], "left")
-    # An unmatched line has no name parts at all, which concatenate to the separator alone.
-    return joined.withColumn("customer_name", F.coalesce(F.col("customer_name"), F.lit(" ")))
+    return known.unionByName(orphans)
 
 
 def _customer_measures(fact: DataFrame, customers: DataFrame, as_of: Column, sales_measure: str) -> DataFrame:
     """Per (key, number, name, age): orders, sales of ``sales_measure``, products, first and last order."""
-    joined = _customer_lines(fact, customers, as_of)
-    return joined.groupBy("customer_key", "customer_number", "customer_name", "age").agg(
-        F.countDistinct("order_number").alias("total_orders"),
-        F.sum(sales_measure).cast("long").alias("total_sales"),
-        F.sum("quantity").cast("long").alias("total_quantity"),
-        F.countDistinct("product_key").alias("total_products"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-    )
+    dated = fact.where(F.col("order_date").isNotNull())
+    attributes = [
+        F.col("customer_number"),
+        concat_null_empty("first_name", F.lit(" "), "last_name").alias("customer_name"),
+        years_between_boundaries("birthdate", as_of).alias("age"),
+    ]
+    # Unmatched lines have no name parts at all, which concatenate to the separator alone.
+    orphan_attributes = [
+        F.lit(None).cast("string").alias("customer_number"),
+        F.lit(" ").alias("customer_name"),
+        F.lit(None).cast("int").alias("age"),
+    ]
+    measures = [
+        Measure("total_orders", "distinct", F.col("order_number")),
+        Measure("total_sales", "sum", F.col(sales_measure)),
+        Measure("total_quantity", "sum", F.col("quantity")),
+        Measure("total_products", "distinct", F.col("product_key")),
+        Measure("first_order_date", "min", F.col("order_date")),
+        Measure("last_order_date", "max", F.col("order_date")),
+    ]
+    return entity_measures(dated, "customer_key", customers, attributes, orphan_attributes, measures)
 
 
 def customer_activity(fact: DataFrame, customers: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
@@ -208,35 +274,25 @@ def customer_report(
     return finish_customer_report(m, as_of_col, rules)
 
 
-def _product_lines(fact: DataFrame, products: DataFrame) -> DataFrame:
-    lines = fact.where(F.col("order_date").isNotNull()).select(
-        "order_number",
-        F.col("product_key").alias("line_product_key"),
-        "customer_key",
-        "order_date",
-        "sales_amount",
-        "quantity",
-    )
-    dim = products.select("product_key", "product_name", "category", "subcategory", "cost")
-    return lines.join(dim, lines["line_product_key"] == dim["product_key"], "left")
-
-
 PRODUCT_KEYS = ["product_key", "product_name", "category", "subcategory", "cost"]
 
 
 def _product_measures(fact: DataFrame, products: DataFrame) -> DataFrame:
-    joined = _product_lines(fact, products)
+    dated = fact.where(F.col("order_date").isNotNull())
     unit_price = safe_ratio("sales_amount", "quantity")
-    return joined.groupBy(*PRODUCT_KEYS).agg(
-        F.countDistinct("order_number").alias("total_orders"),
-        F.sum("sales_amount").cast("long").alias("total_sales"),
-        F.sum("quantity").cast("long").alias("total_quantity"),
-        F.countDistinct("customer_key").alias("total_customers"),
-        F.sum(unit_price).alias("unit_price_sum"),
-        F.count(unit_price).alias("unit_price_count"),
-        F.min("order_date").alias("first_sale_date"),
-        F.max("order_date").alias("last_sale_date"),
-    )
+    attributes = [F.col(c) for c in PRODUCT_KEYS[1:]]
+    orphan_attributes = [F.lit(None).cast(products.schema[c].dataType).alias(c) for c in PRODUCT_KEYS[1:]]
+    measures = [
+        Measure("total_orders", "distinct", F.col("order_number")),
+        Measure("total_sales", "sum", F.col("sales_amount")),
+        Measure("total_quantity", "sum", F.col("quantity")),
+        Measure("total_customers", "distinct", F.col("customer_key")),
+        Measure("unit_price_sum", "sum", unit_price, result_type=None),
+        Measure("unit_price_count", "count", unit_price),
+        Measure("first_sale_date", "min", F.col("order_date")),
+        Measure("last_sale_date", "max", F.col("order_date")),
+    ]
+    return entity_measures(dated, "product_key", products, attributes, orphan_attributes, measures)
 
 
 def finish_product_report(measures: DataFrame, as_of: Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
