@@ -116,15 +116,18 @@ def read_incremental_fact(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def read_fact_sales_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_landing.read_landing_table(read_table(spark, data_dir, CSV_LANDING), FACT_SALES)
+    landing = read_table(spark, data_dir, CSV_LANDING)
+    return csv_landing.read_landing_table(landing, FACT_SALES, new_work_folder(spark, "quarantine"))
 
 
 def read_dim_customers_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_landing.read_landing_table(read_table(spark, data_dir, CSV_LANDING), DIM_CUSTOMERS)
+    landing = read_table(spark, data_dir, CSV_LANDING)
+    return csv_landing.read_landing_table(landing, DIM_CUSTOMERS, new_work_folder(spark, "quarantine"))
 
 
 def read_dim_products_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_landing.read_landing_table(read_table(spark, data_dir, CSV_LANDING), DIM_PRODUCTS)
+    landing = read_table(spark, data_dir, CSV_LANDING)
+    return csv_landing.read_landing_table(landing, DIM_PRODUCTS, new_work_folder(spark, "quarantine"))
 
 
 def csv_reject_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

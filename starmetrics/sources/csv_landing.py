@@ -86,10 +86,18 @@ def parse_landing(landing: DataFrame, table: str) -> DataFrame:
     return lines.select("file_name", "line_number", "line", *values, reason.cast("string").alias("reason"))
 
 
-def read_landing_table(landing: DataFrame, table: str) -> DataFrame:
-    """The good lines of ``table``'s landing files as typed rows of the table's declared schema."""
+def read_landing_table(landing: DataFrame, table: str, quarantine_path: str | None = None) -> DataFrame:
+    """The good lines of ``table``'s landing files as typed rows of the table's declared schema.
+
+    With ``quarantine_path``, the rejected lines (file, line number, line and
+    reason) are first written there as Parquet, replacing what was there.
+    """
     schema = TABLE_SCHEMAS[table]
     parsed = parse_landing(landing, table)
+    if quarantine_path is not None:
+        parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).write.mode("overwrite").parquet(
+            quarantine_path
+        )
     return parsed.where(F.col("reason").isNull()).select([f.name for f in schema.fields])
 
 

@@ -88,3 +88,12 @@ def test_incremental_load_survives_a_stop(spark, sf001, scratch):
     assert_same_rows(final.collect(), expected)
     rerun = L.incremental_fact_load(spark, landing, table)
     assert rerun.count() == len(expected)
+
+
+def test_reader_quarantines_rejected_lines(spark, sf001, scratch):
+    landing = read_table(spark, sf001, CSV_LANDING)
+    good = csv_landing.read_landing_table(landing, "dim_products", scratch + "/q")
+    quarantined = spark.read.parquet(scratch + "/q")
+    assert quarantined.columns == csv_landing.REJECT_COLUMNS
+    assert quarantined.count() == csv_landing.landing_rejects(landing, ["dim_products"]).count()
+    assert good.count() + quarantined.count() == csv_landing.parse_landing(landing, "dim_products").count()
