@@ -12,7 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmetrics.functions.columns import div_trunc, first_of_month, first_of_year
+from starmetrics.functions.columns import (
+    div_trunc,
+    first_of_month,
+    first_of_year,
+    months_between_boundaries,
+    round_half_away,
+)
 
 
 def dated_lines(fact: DataFrame) -> DataFrame:
@@ -113,3 +119,45 @@ def product_daily_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.sum("sales_amount").cast("long").alias("current_sales"))
         .select(F.year("order_date").alias("order_year"), "product_name", "current_sales")
     )
+
+
+def customer_cohort_retention(fact: DataFrame) -> DataFrame:
+    """Share of each first-purchase-month cohort that buys again 0, 1, 2, ... months later.
+
+    Built from distinct (customer, month) activity pairs of dated lines with a
+    customer key; a window per customer (one row per active month) finds the
+    cohort month, so no line-level data is windowed.
+    """
+    active = (
+        dated_lines(fact)
+        .where(F.col("customer_key").isNotNull())
+        .select("customer_key", first_of_month("order_date").alias("month"))
+        .distinct()
+    )
+    cohort = F.min("month").over(Window.partitionBy("customer_key"))
+    counts = (
+        active.withColumn("cohort_month", cohort)
+        .groupBy("cohort_month", months_between_boundaries("cohort_month", "month").alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_customers", size).withColumn(
+        "retention", round_half_away(F.col("customers") / F.col("cohort_customers").cast("double"), 4)
+    )
+
+
+def shipping_delay_by_month(fact: DataFrame) -> DataFrame:
+    """Per order month: lines, mean days to ship, lines shipped after their due date or before the order."""
+    lines = dated_lines(fact).where(F.col("shipping_date").isNotNull())
+    days = F.datediff("shipping_date", "order_date")
+    late = F.col("due_date").isNotNull() & (F.col("shipping_date") > F.col("due_date"))
+    return (
+        lines.groupBy(first_of_month("order_date").alias("order_date"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.avg(days).alias("avg_ship_days"),
+            F.count_if(late).alias("late_lines"),
+            F.count_if(days < 0).alias("ship_before_order_lines"),
+        )
+        .withColumn("late_share", round_half_away(F.col("late_lines") / F.col("lines").cast("double"), 4))
+    )

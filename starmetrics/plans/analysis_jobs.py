@@ -65,6 +65,14 @@ def product_daily_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.product_daily_sales(s.fact, s.products)
 
 
+def customer_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.customer_cohort_retention(read_star(spark, data_dir).fact)
+
+
+def shipping_delay_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.shipping_delay_by_month(read_star(spark, data_dir).fact)
+
+
 _DATED = "SELECT * FROM fact_sales WHERE order_date IS NOT NULL"
 _SUMMARY = (
     "CAST(sum(sales_amount) AS BIGINT) AS total_sales, "
@@ -133,6 +141,34 @@ SELECT order_date, total_sales,
 FROM y ORDER BY order_date
 """
 
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT customer_key, CAST(date_trunc('month', order_date) AS DATE) AS month
+  FROM ({_DATED}) WHERE customer_key IS NOT NULL),
+c AS (SELECT customer_key, min(month) AS cohort_month FROM a GROUP BY 1),
+n AS (
+  SELECT c.cohort_month,
+         CAST(12 * (year(a.month) - year(c.cohort_month)) + month(a.month) - month(c.cohort_month) AS INTEGER)
+             AS months_since,
+         CAST(count(*) AS BIGINT) AS customers
+  FROM a JOIN c USING (customer_key) GROUP BY 1, 2)
+SELECT cohort_month, months_since, customers,
+       CAST(max(CASE WHEN months_since = 0 THEN customers END) OVER (PARTITION BY cohort_month) AS BIGINT)
+           AS cohort_customers,
+       round(customers / max(CASE WHEN months_since = 0 THEN customers END) OVER (PARTITION BY cohort_month), 4)
+           AS retention
+FROM n
+"""
+
+SHIPPING_DELAY_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_date, CAST(count(*) AS BIGINT) AS lines,
+       avg(date_diff('day', order_date, shipping_date)) AS avg_ship_days,
+       CAST(count(*) FILTER (WHERE shipping_date > due_date) AS BIGINT) AS late_lines,
+       CAST(count(*) FILTER (WHERE shipping_date < order_date) AS BIGINT) AS ship_before_order_lines,
+       round(count(*) FILTER (WHERE shipping_date > due_date) / count(*), 4) AS late_share
+FROM ({_DATED}) WHERE shipping_date IS NOT NULL GROUP BY 1
+"""
+
 PRODUCT_DAILY_SALES_SQL = """
 SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, p.product_name,
        CAST(sum(f.sales_amount) AS BIGINT) AS current_sales

@@ -23,6 +23,8 @@ CASES = [
     (A.running_sales_yearly_job, A.RUNNING_SALES_YEARLY_SQL),
     (A.cumulative_sales_and_price_job, A.CUMULATIVE_SALES_AND_PRICE_SQL),
     (A.product_daily_sales_job, A.PRODUCT_DAILY_SALES_SQL),
+    (A.customer_cohort_retention_job, A.CUSTOMER_COHORT_RETENTION_SQL),
+    (A.shipping_delay_by_month_job, A.SHIPPING_DELAY_BY_MONTH_SQL),
     (A.product_yearly_performance_job, A.PRODUCT_YEARLY_PERFORMANCE_SQL),
     (A.category_yearly_performance_job, A.CATEGORY_YEARLY_PERFORMANCE_SQL),
     (A.category_sales_job, A.CATEGORY_SALES_SQL),
