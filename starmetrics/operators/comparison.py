@@ -38,6 +38,27 @@ def lines_with_customers(fact: DataFrame, customers: DataFrame, customer_cols: l
     return lines.join(dim, lines["line_customer_key"] == dim["customer_key"], "left")
 
 
+def sums_by_dimension(
+    lines: DataFrame,
+    key: str,
+    dimension: DataFrame,
+    dim_cols: list[str],
+    line_keys: list[Column],
+    sums: dict[str, Column],
+) -> DataFrame:
+    """Sums of line measures per (``line_keys``, ``dim_cols``), lines left-joined to the dimension on ``key``.
+
+    Equal to joining every line to every dimension row with the same key
+    (a repeated key multiplies the line, a NULL or unknown key gives NULL
+    attributes) and summing, but the lines are first summed per (key,
+    ``line_keys``) so only those per-key rows meet the dimension.
+    """
+    per = lines.groupBy(F.col(key), *line_keys).agg(*[F.sum(c).alias(n) for n, c in sums.items()])
+    group = [c for c in per.columns if c != key and c not in sums] + dim_cols
+    joined = per.join(dimension.select(key, *dim_cols), key, "left")
+    return joined.groupBy(*group).agg(*[F.sum(n).cast("long").alias(n) for n in sums])
+
+
 def _sign_label(diff: Column, positive: str, negative: str, zero: str) -> Column:
     return F.when(diff > 0, positive).when(diff < 0, negative).otherwise(zero)
 
@@ -88,26 +109,33 @@ def product_yearly_performance(fact: DataFrame, products: DataFrame, trend_basis
     against the mean (the established report behaviour); pass
     ``trend_basis="previous"`` for a true year-over-year label.
     """
-    joined = lines_with_products(fact, products, ["product_name"], dated=True)
-    yearly = joined.groupBy(F.year("order_date").alias("order_year"), "product_name").agg(
-        F.sum("sales_amount").cast("long").alias("current_sales")
+    yearly = sums_by_dimension(
+        dated_lines(fact),
+        "product_key",
+        products,
+        ["product_name"],
+        [F.year("order_date").alias("order_year")],
+        {"current_sales": F.col("sales_amount")},
     )
     return yearly_performance(yearly, "product_name", trend_basis).orderBy("product_name", "order_year")
 
 
 def category_yearly_performance(fact: DataFrame, products: DataFrame, trend_basis: str = "previous") -> DataFrame:
     """Each category's yearly sales against its mean year and its previous year with sales."""
-    joined = lines_with_products(fact, products, ["category"], dated=True)
-    yearly = joined.groupBy(F.year("order_date").alias("order_year"), "category").agg(
-        F.sum("sales_amount").cast("long").alias("current_sales")
+    yearly = sums_by_dimension(
+        dated_lines(fact),
+        "product_key",
+        products,
+        ["category"],
+        [F.year("order_date").alias("order_year")],
+        {"current_sales": F.col("sales_amount")},
     )
     return yearly_performance(yearly, "category", trend_basis, mean_over_all_rows=True)
 
 
 def category_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Total sales per category over all lines, dated or not; NULL category is its own row."""
-    joined = lines_with_products(fact, products, ["category"], dated=False)
-    return joined.groupBy("category").agg(F.sum("sales_amount").cast("long").alias("total_sales"))
+    return sums_by_dimension(fact, "product_key", products, ["category"], [], {"total_sales": F.col("sales_amount")})
 
 
 def _with_overall(per_category: DataFrame) -> DataFrame:
@@ -132,9 +160,13 @@ def category_share_label(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def category_share_by_year(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's share of its calendar year's sales."""
-    joined = lines_with_products(fact, products, ["category"], dated=True)
-    per = joined.groupBy(F.year("order_date").alias("order_year"), "category").agg(
-        F.sum("sales_amount").cast("long").alias("total_sales")
+    per = sums_by_dimension(
+        dated_lines(fact),
+        "product_key",
+        products,
+        ["category"],
+        [F.year("order_date").alias("order_year")],
+        {"total_sales": F.col("sales_amount")},
     )
     year_sales = F.sum("total_sales").over(Window.partitionBy("order_year")).cast("long")
     return per.withColumn("year_sales", year_sales).withColumn(
@@ -144,21 +176,35 @@ def category_share_by_year(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def running_sales_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly sales per category with a running total per category that never restarts."""
-    joined = lines_with_products(fact, products, ["category"], dated=True)
-    per = joined.groupBy("category", first_of_month("order_date").alias("order_date")).agg(
-        F.sum("sales_amount").cast("long").alias("total_sales")
-    )
+    per = sums_by_dimension(
+        dated_lines(fact),
+        "product_key",
+        products,
+        ["category"],
+        [first_of_month("order_date").alias("order_date")],
+        {"total_sales": F.col("sales_amount")},
+    ).select("category", "order_date", "total_sales")
     w = Window.partitionBy("category").orderBy("order_date").rowsBetween(Window.unboundedPreceding, 0)
     return per.withColumn("running_total_sales", F.sum("total_sales").over(w).cast("long"))
 
 
 def monthly_sales_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Monthly sales, distinct fact customers and units per customer country (NULL its own group)."""
-    joined = lines_with_customers(fact, customers, ["country"], dated=True)
-    return joined.groupBy(first_of_month("order_date").alias("order_date"), "country").agg(
-        F.sum("sales_amount").cast("long").alias("total_sales"),
-        F.countDistinct("line_customer_key").alias("total_customer"),
-        F.sum("quantity").cast("long").alias("total_quantity"),
+    """Monthly sales, distinct fact customers and units per customer country (NULL its own group).
+
+    Lines are summed per (fact customer key, month) first; those rows are
+    left-joined to the customers' countries, so a key loaded twice with two
+    countries counts in both and an unknown key lands in the NULL country.
+    """
+    per = (
+        dated_lines(fact)
+        .groupBy("customer_key", first_of_month("order_date").alias("order_date"))
+        .agg(F.sum("sales_amount").alias("s"), F.sum("quantity").alias("q"))
+    )
+    joined = per.join(customers.select("customer_key", "country"), "customer_key", "left")
+    return joined.groupBy("order_date", "country").agg(
+        F.sum("s").cast("long").alias("total_sales"),
+        F.countDistinct("customer_key").alias("total_customer"),
+        F.sum("q").cast("long").alias("total_quantity"),
     )
 
 
@@ -169,25 +215,39 @@ def top_k_with_ties(
     k: int,
     rank_col: str,
     spread_cols: list[str],
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Rows whose rank by ``value`` descending within ``by`` is at most ``k``, ties kept.
 
-    ``rank = 1 + number of rows in the group with a strictly greater value``.
-    Computed in two stages so a large group never sorts in one task: rows are
-    first ranked inside (group, hash bucket of ``spread_cols``) and only local
-    ranks up to ``k`` survive (a row with global rank <= k has local rank <= k);
-    the survivors are then ranked per group. The result is exact.
+    ``rank = 1 + number of rows in the group with a strictly greater value``;
+    rows with a NULL value are not ranked. Exact, and never sorts a large
+    group in one task:
+
+    * without ``by``: the k-th largest value is found with Spark's top-k
+      (a bounded heap per partition, then a merge of k rows per partition);
+      rows at or above it are exactly the rows of rank <= k, and only they are
+      ranked;
+    * with ``by``: rows are ranked inside (group, hash bucket of
+      ``spread_cols``) and only local ranks up to k survive (a row of global
+      rank <= k has local rank <= k); the survivors are ranked per group.
+      ``buckets`` defaults to the session's shuffle partition count.
     """
+    rows = df.where(F.col(value).isNotNull())
+    if not by:
+        kth = rows.orderBy(F.col(value).desc()).limit(k).agg(F.min(value)).scalar()
+        top = rows.where(F.col(value) >= kth)
+        return top.withColumn(rank_col, F.rank().over(Window.orderBy(F.col(value).desc())))
+    if buckets is None:
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(*spread_cols), F.lit(buckets))
     local = Window.partitionBy(*by, "_bucket").orderBy(F.col(value).desc())
     candidates = (
-        df.withColumn("_bucket", bucket)
+        rows.withColumn("_bucket", bucket)
         .withColumn("_local_rank", F.rank().over(local))
         .where(F.col("_local_rank") <= k)
         .drop("_bucket", "_local_rank")
     )
-    overall = Window.partitionBy(*by).orderBy(F.col(value).desc()) if by else Window.orderBy(F.col(value).desc())
+    overall = Window.partitionBy(*by).orderBy(F.col(value).desc())
     return candidates.withColumn(rank_col, F.rank().over(overall)).where(F.col(rank_col) <= k)
 
 

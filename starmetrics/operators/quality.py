@@ -1,9 +1,10 @@
 """Data-quality checks of the order lines and dimensions, and report reconciliation.
 
-Orphan checks join lines to the *distinct* dimension keys, so a key loaded
-twice never multiplies a line here. Whole-row duplicate detection groups by
-all columns (NULLs compare equal in grouping), which Spark pre-aggregates on
-the map side before shuffling.
+Orphan checks count lines per fact key first and compare only those keys with
+the *distinct* dimension keys, so a key loaded twice never multiplies a line
+here and no line-level data crosses a join for the counts. Whole-row duplicate
+detection groups by all columns (NULLs compare equal in grouping), which Spark
+pre-aggregates on the map side before shuffling.
 """
 
 from __future__ import annotations
@@ -19,21 +20,15 @@ FACT_COLUMNS = [f.name for f in FACT_SALES_SCHEMA.fields]
 CANONICAL_CATEGORIES = ["Cycles", "Parts", "Apparel", "Gear"]
 
 
-def _flag_known_keys(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines with ``customer_known`` / ``product_known`` flags (NULL when the line's key is NULL)."""
-    ckeys = customers.where(F.col("customer_key").isNotNull()).select(
-        F.col("customer_key").alias("known_customer_key")
-    ).distinct()
-    pkeys = products.where(F.col("product_key").isNotNull()).select(
-        F.col("product_key").alias("known_product_key")
-    ).distinct()
-    flagged = fact.join(ckeys, fact["customer_key"] == ckeys["known_customer_key"], "left")
-    flagged = flagged.join(pkeys, flagged["product_key"] == pkeys["known_product_key"], "left")
-    return flagged.select(
-        *FACT_COLUMNS,
-        F.when(F.col("customer_key").isNotNull(), F.col("known_customer_key").isNotNull()).alias("customer_known"),
-        F.when(F.col("product_key").isNotNull(), F.col("known_product_key").isNotNull()).alias("product_known"),
-    )
+def _orphan_keys(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Non-NULL fact keys missing from the dimension, with their line counts.
+
+    Computed from per-key line counts, so only one row per key meets the
+    dimension's distinct keys.
+    """
+    per_key = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
+    known = dimension.where(F.col(key).isNotNull()).select(key).distinct()
+    return per_key.join(known, key, "left_anti")
 
 
 def duplicate_fact_lines(fact: DataFrame) -> DataFrame:
@@ -53,31 +48,55 @@ def _repeated_lines(fact: DataFrame) -> Column:
 
 def sales_quality_profile(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row of line counts that describe how clean the order lines are before analysis."""
-    flagged = _flag_known_keys(fact, customers, products)
     amt, qty, price = F.col("sales_amount"), F.col("quantity"), F.col("price")
-    return flagged.agg(
+    zero = F.lit(0).cast("long")
+    orphan_customers = _orphan_keys(fact, customers, "customer_key").agg(F.sum("lines")).scalar()
+    orphan_products = _orphan_keys(fact, products, "product_key").agg(F.sum("lines")).scalar()
+    counts = fact.agg(
         F.count(F.lit(1)).alias("total_lines"),
         F.count_if(F.col("order_date").isNull()).alias("undated_lines"),
         F.count_if(qty == 0).alias("zero_quantity_lines"),
         F.count_if(amt.isNull()).alias("null_amount_lines"),
         F.count_if(amt < 0).alias("negative_amount_lines"),
         F.count_if(F.col("customer_key").isNull()).alias("null_customer_key_lines"),
-        F.count_if(~F.col("customer_known")).alias("orphan_customer_lines"),
         F.count_if(F.col("product_key").isNull()).alias("null_product_key_lines"),
-        F.count_if(~F.col("product_known")).alias("orphan_product_lines"),
         F.count_if(F.col("shipping_date") < F.col("order_date")).alias("ship_before_order_lines"),
         F.count_if(amt.cast("long") != price.cast("long") * qty.cast("long")).alias("amount_mismatch_lines"),
-    ).withColumn("repeated_lines", _repeated_lines(fact))
+    )
+    return counts.select(
+        "total_lines",
+        "undated_lines",
+        "zero_quantity_lines",
+        "null_amount_lines",
+        "negative_amount_lines",
+        "null_customer_key_lines",
+        F.coalesce(orphan_customers.cast("long"), zero).alias("orphan_customer_lines"),
+        "null_product_key_lines",
+        F.coalesce(orphan_products.cast("long"), zero).alias("orphan_product_lines"),
+        "ship_before_order_lines",
+        "amount_mismatch_lines",
+        _repeated_lines(fact).alias("repeated_lines"),
+    )
 
 
 def orphan_fact_lines(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines whose non-NULL customer or product key is missing from its dimension, with ``missing``."""
-    flagged = _flag_known_keys(fact, customers, products)
-    c_missing = F.coalesce(~F.col("customer_known"), F.lit(False))
-    p_missing = F.coalesce(~F.col("product_known"), F.lit(False))
-    missing = (
-        F.when(c_missing & p_missing, "both").when(c_missing, "customer").when(p_missing, "product")
+    """Lines whose non-NULL customer or product key is missing from its dimension, with ``missing``.
+
+    The orphan key sets come from per-key counts; lines are then matched
+    against them, which adaptive execution turns into a broadcast when the
+    measured sets are small.
+    """
+    oc = _orphan_keys(fact, customers, "customer_key").select(
+        F.col("customer_key").alias("_oc"), F.lit(True).alias("_c_missing")
+    )
+    op = _orphan_keys(fact, products, "product_key").select(
+        F.col("product_key").alias("_op"), F.lit(True).alias("_p_missing")
     )
+    flagged = fact.join(oc, fact["customer_key"] == oc["_oc"], "left")
+    flagged = flagged.join(op, flagged["product_key"] == op["_op"], "left")
+    c_missing = F.coalesce(F.col("_c_missing"), F.lit(False))
+    p_missing = F.coalesce(F.col("_p_missing"), F.lit(False))
+    missing = F.when(c_missing & p_missing, "both").when(c_missing, "customer").otherwise("product")
     return flagged.where(c_missing | p_missing).select(*FACT_COLUMNS, missing.alias("missing"))
 
 

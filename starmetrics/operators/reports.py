@@ -114,7 +114,7 @@ def _regroup_agg(m: Measure) -> Column:
 
 
 def entity_measures(
-    dated: DataFrame,
+    lines: DataFrame,
     key: str,
     dimension: DataFrame,
     attributes: list[Column],
@@ -134,21 +134,30 @@ def entity_measures(
        is split across tasks);
     2. join those per-key rows to the dimension's rows and regroup by the
        dimension attributes (per-entity data only);
-    3. compute the merged orphan group from just the orphan lines, found by a
-       semi-join against the orphan keys; adaptive execution broadcasts the
-       orphan keys only after measuring them, and shuffles otherwise.
+    3. compute the merged orphan group: from the per-key rows of the orphan
+       keys when every measure adds up, else from just the orphan lines (NULL
+       keys by a filter, unknown keys by a semi-join; adaptive execution
+       broadcasts the orphan keys only after measuring them, and shuffles
+       otherwise).
     """
-    per_key = dated.groupBy(key).agg(*[_line_agg(m) for m in measures])
+    per_key = lines.groupBy(key).agg(F.count(F.lit(1)).alias("_lines"), *[_line_agg(m) for m in measures])
     dim = dimension.where(F.col(key).isNotNull()).select(F.col(key), *attributes)
     attr_names = [c for c in dim.columns if c != key]
     known = per_key.join(dim, key, "inner").groupBy(key, *attr_names).agg(*[_regroup_agg(m) for m in measures])
     dim_keys = dim.select(key).distinct()
-    orphan_keys = per_key.select(key).join(dim_keys, key, "left_anti").select(F.col(key).alias("_orphan_key"))
-    orphan_lines = dated.join(orphan_keys, dated[key].eqNullSafe(F.col("_orphan_key")), "left_semi")
-    orphans = (
-        orphan_lines.agg(F.count(F.lit(1)).alias("_lines"), *[_line_agg(m) for m in measures])
-        .where(F.col("_lines") > 0)
-        .select(F.lit(None).cast(dim.schema[key].dataType).alias(key), *orphan_attributes, *[m.name for m in measures])
+    orphan_per_key = per_key.join(dim_keys, key, "left_anti")
+    if any(m.kind == "distinct" for m in measures):
+        # Distinct counts do not add up across keys: go back to the orphan lines.
+        # NULL-key lines are taken by a filter, so they never form one hot join key.
+        orphan_keys = orphan_per_key.where(F.col(key).isNotNull()).select(F.col(key).alias("_orphan_key"))
+        orphan_lines = lines.where(F.col(key).isNull()).unionByName(
+            lines.join(orphan_keys, lines[key] == F.col("_orphan_key"), "left_semi")
+        )
+        merged = orphan_lines.agg(F.count(F.lit(1)).alias("_lines"), *[_line_agg(m) for m in measures])
+    else:
+        merged = orphan_per_key.agg(F.sum("_lines").alias("_lines"), *[_regroup_agg(m) for m in measures])
+    orphans = merged.where(F.col("_lines") > 0).select(
+        F.lit(None).cast(dim.schema[key].dataType).alias(key), *orphan_attributes, *[m.name for m in measures]
     )
     return known.unionByName(orphans)
 

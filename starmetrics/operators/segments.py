@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmetrics.functions.columns import first_of_month, months_between_boundaries
 from starmetrics.functions.rules import DEFAULT_RULES, Rules
-from starmetrics.operators.comparison import lines_with_customers
+from starmetrics.operators.reports import Measure, entity_measures
 from starmetrics.operators.trends import dated_lines
 
 
@@ -37,16 +37,18 @@ def cost_band_counts(products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 
 def customer_spending(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per dimension customer key: total spend over all lines, first and last order, months between."""
-    joined = lines_with_customers(fact, customers, [], dated=False)
-    return (
-        joined.groupBy("customer_key")
-        .agg(
-            F.sum("sales_amount").cast("long").alias("total_spending"),
-            F.min("order_date").alias("first_order"),
-            F.max("order_date").alias("last_order"),
-        )
-        .withColumn("life_span", months_between_boundaries("first_order", "last_order"))
+    """Per dimension customer key: total spend over all lines, first and last order, months between.
+
+    Aggregated per fact key first and then joined to the dimension's keys (see
+    ``reports.entity_measures``); orphan keys merge into the NULL-key row.
+    """
+    measures = [
+        Measure("total_spending", "sum", F.col("sales_amount")),
+        Measure("first_order", "min", F.col("order_date")),
+        Measure("last_order", "max", F.col("order_date")),
+    ]
+    return entity_measures(fact, "customer_key", customers, [], [], measures).withColumn(
+        "life_span", months_between_boundaries("first_order", "last_order")
     )
 
 

@@ -110,13 +110,16 @@ def cumulative_sales_and_price(fact: DataFrame) -> DataFrame:
 
 
 def product_daily_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales per (day, product name), shown with the year only, so (year, name) repeats per day."""
-    lines = dated_lines(fact).select(F.col("product_key").alias("line_product_key"), "order_date", "sales_amount")
-    dim = products.select("product_key", "product_name")
-    joined = lines.join(dim, lines["line_product_key"] == dim["product_key"], "left")
+    """Sales per (day, product name), shown with the year only, so (year, name) repeats per day.
+
+    Lines are summed per (product key, day) before the product names are
+    attached, so only those rows meet the dimension.
+    """
+    per = dated_lines(fact).groupBy("product_key", "order_date").agg(F.sum("sales_amount").alias("s"))
+    joined = per.join(products.select("product_key", "product_name"), "product_key", "left")
     return (
         joined.groupBy("order_date", "product_name")
-        .agg(F.sum("sales_amount").cast("long").alias("current_sales"))
+        .agg(F.sum("s").cast("long").alias("current_sales"))
         .select(F.year("order_date").alias("order_year"), "product_name", "current_sales")
     )
 
