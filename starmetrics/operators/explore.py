@@ -6,12 +6,12 @@ keys; sums of an empty or all-NULL group are 0 and means are NULL. Sorts carry
 a final tie-breaker so results are stable.
 
 Saved selections (one row per selection, with list-valued filters) are
-evaluated for all selections at once with equi-joins: the report is first
+evaluated for all selections at once with one equi-join: the report is first
 reduced to "cells" (one row per combination of the filtered columns, with
 partial counts and sums), each selection's first non-empty list is exploded
-and joined to the cells on that column, and the remaining lists are checked
-with ``array_contains``. Selections without any filter take the report-wide
-totals, computed once as a scalar subquery.
+and joined to the cells on that column (a selection without filters joins a
+wildcard row of every cell), and the remaining lists are checked with
+``array_contains``.
 """
 
 from __future__ import annotations
@@ -227,41 +227,43 @@ def _normalised_list(col: str) -> Column:
     return F.array_distinct(F.coalesce(F.col(col), F.array().cast("array<string>")))
 
 
-def _match_selections(
-    selections: DataFrame, cells: DataFrame, filters: list[tuple[str, str]], keep_cols: list[str]
-) -> DataFrame:
-    """(selection_id, cell) pairs where every non-empty list filter holds for the cell.
+def _match_selections(selections: DataFrame, cells: DataFrame, filters: list[tuple[str, str]]) -> DataFrame:
+    """(selection_id, cell) pairs where every non-empty list filter of the selection holds for the cell.
 
     ``filters`` pairs a selection list column with the cell column it filters.
-    Selections whose lists are all empty are not returned; callers treat them
-    as "no filter". Each selection is joined on the first non-empty list, so the
-    join is an equi-join; the other lists are checked on the joined rows.
+    One equi-join does the work: each cell is unpivoted into one row per
+    filtered column (index, value) plus a wildcard row, and each selection
+    explodes only its first non-empty list (or the wildcard when every list is
+    empty). The other lists are then checked on the joined rows. A NULL cell
+    value matches no list value, and a NULL or empty list keeps every cell.
     """
-    sel = selections.select(
-        "selection_id", *[_normalised_list(lst).alias(lst) for lst, _ in filters], *keep_cols
+    lists = [_normalised_list(lst).alias(lst) for lst, _ in filters]
+    sel = selections.select("selection_id", *lists)
+    driving = F.lit(-1)
+    driving_list = F.array(F.lit(""))
+    for i, (lst, _) in reversed(list(enumerate(filters))):
+        driving = F.when(F.size(lst) > 0, F.lit(i)).otherwise(driving)
+        driving_list = F.when(F.size(lst) > 0, F.col(lst)).otherwise(driving_list)
+    probes = sel.select(
+        "*", driving.alias("_index"), F.explode(driving_list).alias("_value")
+    )
+    keys = [F.struct(F.lit(-1).alias("i"), F.lit("").alias("v"))] + [
+        F.struct(F.lit(i).alias("i"), F.col(cell_col).cast("string").alias("v"))
+        for i, (_, cell_col) in enumerate(filters)
+    ]
+    cell_rows = cells.select("*", F.explode(F.array(*keys)).alias("_key")).select(
+        "*", F.col("_key.i").alias("_cell_index"), F.col("_key.v").alias("_cell_value")
+    ).drop("_key")
+    joined = probes.join(
+        cell_rows,
+        (probes["_index"] == cell_rows["_cell_index"]) & (probes["_value"] == cell_rows["_cell_value"]),
+        "inner",
     )
-    pairs = None
-    for i, (lst, cell_col) in enumerate(filters):
-        earlier_empty = [F.size(F.col(prev)) == 0 for prev, _ in filters[:i]]
-        cond = F.size(F.col(lst)) > 0
-        for c in earlier_empty:
-            cond = cond & c
-        driving = sel.where(cond).select("*", F.explode(F.col(lst)).alias("_value"))
-        joined = driving.join(cells, driving["_value"] == cells[cell_col], "inner")
-        for other, other_col in filters[i + 1 :]:
-            joined = joined.where(
-                (F.size(F.col(other)) == 0) | F.coalesce(F.array_contains(F.col(other), F.col(other_col)), F.lit(False))
-            )
-        joined = joined.drop("_value", *[lst for lst, _ in filters])
-        pairs = joined if pairs is None else pairs.unionByName(joined)
-    return pairs
-
-
-def _all_empty(filters: list[tuple[str, str]]) -> Column:
-    cond = F.lit(True)
-    for lst, _ in filters:
-        cond = cond & (F.size(_normalised_list(lst)) == 0)
-    return cond
+    for lst, cell_col in filters:
+        joined = joined.where(
+            (F.size(F.col(lst)) == 0) | F.coalesce(F.array_contains(F.col(lst), F.col(cell_col)), F.lit(False))
+        )
+    return joined.drop("_index", "_value", "_cell_index", "_cell_value", *[lst for lst, _ in filters])
 
 
 CUSTOMER_SELECTION_FILTERS = [("customer_segments", "customer_segment"), ("age_groups", "age_group")]
@@ -274,7 +276,6 @@ PRODUCT_SELECTION_FILTERS = [
 
 def customer_kpis_per_selection(customer_report: DataFrame, selections: DataFrame) -> DataFrame:
     """``customer_kpis`` for every saved customers-page selection at once."""
-    filters = CUSTOMER_SELECTION_FILTERS
     sels = selections.where(F.col("page") == "customers")
     cells = customer_report.groupBy("customer_segment", "age_group").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -284,61 +285,48 @@ def customer_kpis_per_selection(customer_report: DataFrame, selections: DataFram
         F.sum("avg_monthly_spend").alias("ams_sum"),
         F.count("avg_monthly_spend").alias("ams_n"),
     )
-    measures = ["rows", "vip", "aov_sum", "aov_n", "ams_sum", "ams_n"]
     per_sel = (
-        _match_selections(sels, cells, filters, [])
+        _match_selections(sels, cells, CUSTOMER_SELECTION_FILTERS)
         .groupBy("selection_id")
-        .agg(*[F.sum(m).alias(m) for m in measures])
+        .agg(*[F.sum(m).alias(m) for m in ["rows", "vip", "aov_sum", "aov_n", "ams_sum", "ams_n"]])
     )
-    totals = cells.agg(F.struct(*[F.sum(m).alias(m) for m in measures])).scalar()
-    unfiltered = sels.where(_all_empty(filters)).select("selection_id", *[totals[m].alias(m) for m in measures])
-    matched = sels.where(~_all_empty(filters)).select("selection_id").join(per_sel, "selection_id", "left")
-    allrows = totals["rows"]
-    return matched.unionByName(unfiltered).select(
+    all_rows = cells.agg(F.sum("rows")).scalar()
+    return sels.select("selection_id").join(per_sel, "selection_id", "left").select(
         "selection_id",
         F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("total_customers"),
         F.coalesce(F.col("vip"), F.lit(0)).cast("long").alias("vip_customers"),
         (F.col("aov_sum") / F.nullif(F.col("aov_n").cast("double"), F.lit(0.0))).alias("avg_order_value"),
         (F.col("ams_sum") / F.nullif(F.col("ams_n").cast("double"), F.lit(0.0))).alias("avg_monthly_spend"),
-        F.coalesce(allrows, F.lit(0)).cast("long").alias("all_customers"),
+        F.coalesce(all_rows, F.lit(0)).cast("long").alias("all_customers"),
     )
 
 
 def product_kpis_per_selection(product_report: DataFrame, selections: DataFrame) -> DataFrame:
     """``product_kpis`` for every saved products-page selection at once."""
-    filters = PRODUCT_SELECTION_FILTERS
     sels = selections.where(F.col("page") == "products")
     cells = product_report.groupBy("category", "subcategory", "product_segment").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("product_segment") == "High-Performer").alias("high"),
         F.sum("total_sales").alias("revenue"),
     )
-    matched_pairs = _match_selections(sels, cells, filters, [])
-    per_sel = matched_pairs.groupBy("selection_id").agg(
-        F.sum("rows").alias("rows"),
-        F.countDistinct("category").alias("categories"),
-        F.sum("high").alias("high"),
-        F.sum("revenue").alias("revenue"),
-    )
-    totals = cells.agg(
-        F.struct(
+    per_sel = (
+        _match_selections(sels, cells, PRODUCT_SELECTION_FILTERS)
+        .groupBy("selection_id")
+        .agg(
             F.sum("rows").alias("rows"),
             F.countDistinct("category").alias("categories"),
             F.sum("high").alias("high"),
             F.sum("revenue").alias("revenue"),
         )
-    ).scalar()
-    unfiltered = sels.where(_all_empty(filters)).select(
-        "selection_id", *[totals[m].alias(m) for m in ["rows", "categories", "high", "revenue"]]
     )
-    matched = sels.where(~_all_empty(filters)).select("selection_id").join(per_sel, "selection_id", "left")
-    return matched.unionByName(unfiltered).select(
+    all_rows = cells.agg(F.sum("rows")).scalar()
+    return sels.select("selection_id").join(per_sel, "selection_id", "left").select(
         "selection_id",
         F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("total_products"),
         F.coalesce(F.col("categories"), F.lit(0)).cast("long").alias("categories"),
         F.coalesce(F.col("high"), F.lit(0)).cast("long").alias("high_performers"),
         F.coalesce(F.col("revenue"), F.lit(0)).cast("long").alias("total_revenue"),
-        F.coalesce(totals["rows"], F.lit(0)).cast("long").alias("all_products"),
+        F.coalesce(all_rows, F.lit(0)).cast("long").alias("all_products"),
     )
 
 

@@ -53,7 +53,7 @@ def _field(raw: Column, data_type: T.DataType) -> tuple[Column, Column, str | No
     text = F.trim(raw)
     empty = text == ""
     if isinstance(data_type, T.DateType):
-        parsed = F.try_to_date(text, "yyyy-MM-dd")
+        parsed = text.try_cast("date")
         ok = empty | (text.rlike(_DATE_RE) & parsed.isNotNull())
         return F.when(empty, F.lit(None).cast("date")).otherwise(parsed), ok, "bad_date"
     parsed = text.try_cast(data_type)
@@ -72,7 +72,10 @@ def parse_landing(landing: DataFrame, table: str) -> DataFrame:
         landing.where(F.col("file_name").endswith(suffix) & (F.col("line_number") != 1))
         .withColumn("_clean", _strip_one_cr(F.col("line")))
         .where(F.col("_clean") != "")
-        .withColumn("_fields", F.split(F.col("_clean"), ",", -1))
+        # Split each line once. Exploding the one-element array makes the split a
+        # generator output, so the filters on field checks below cannot be pushed
+        # under it and re-split the line for every field they test.
+        .select("file_name", "line_number", "line", F.explode(F.array(F.split(F.col("_clean"), ",", -1))).alias("_fields"))
     )
     n = len(schema.fields)
     values, reasons = [], []
