@@ -51,3 +51,16 @@ def register_report_views(customer_report: DataFrame, product_report: DataFrame)
     """Publish both reports as the named temporary views ``customer_reports`` and ``product_reports``."""
     customer_report.createOrReplaceTempView("customer_reports")
     product_report.createOrReplaceTempView("product_reports")
+
+
+def publish_report_tables(customer_report: DataFrame, product_report: DataFrame, database: str = "gold") -> None:
+    """Materialise both reports as catalog tables ``<database>.customer_reports`` and ``<database>.product_reports``.
+
+    Temporary views cannot carry a qualified name and vanish with the session;
+    these tables persist in the catalog for other sessions and tools. Each
+    write replaces the table's content.
+    """
+    spark = customer_report.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    customer_report.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`customer_reports`")
+    product_report.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`product_reports`")

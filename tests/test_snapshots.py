@@ -102,3 +102,17 @@ def test_dashboard_refresh_panels(spark, sf0001):
     assert {"customer_kpis", "product_kpis", "sales_by_category", "option_category"} <= panels
     kpis = {r["label"]: r["value"] for r in rows if r["panel"] == "customer_kpis"}
     assert kpis["all_customers"] >= kpis["total_customers"] >= kpis["vip_customers"]
+
+
+def test_reports_published_as_catalog_tables(spark, sf0001, scratch):
+    from starmetrics.sources.warehouse import publish_report_tables
+
+    s = read_star(spark, sf0001)
+    cr = reports.customer_report(s.fact, s.customers, S.REPORT_AS_OF)
+    pr = reports.product_report(s.fact, s.products, S.REPORT_AS_OF)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS gold_pub LOCATION '{scratch}/gold_pub'")
+    publish_report_tables(cr, pr, "gold_pub")
+    assert_same_rows([tuple(r) for r in spark.table("gold_pub.customer_reports").collect()],
+                     [tuple(r) for r in cr.collect()])
+    assert spark.table("gold_pub.product_reports").count() == pr.count()
+    spark.sql("DROP DATABASE gold_pub CASCADE")
