@@ -30,14 +30,6 @@ def lines_with_products(fact: DataFrame, products: DataFrame, product_cols: list
     return lines.join(dim, lines["line_product_key"] == dim["product_key"], "left")
 
 
-def lines_with_customers(fact: DataFrame, customers: DataFrame, customer_cols: list[str], dated: bool) -> DataFrame:
-    """Fact lines (optionally only dated ones) left-joined to the chosen customer attributes."""
-    lines = dated_lines(fact) if dated else fact
-    lines = lines.withColumnRenamed("customer_key", "line_customer_key")
-    dim = customers.select("customer_key", *[c for c in customer_cols if c != "customer_key"])
-    return lines.join(dim, lines["line_customer_key"] == dim["customer_key"], "left")
-
-
 def sums_by_dimension(
     lines: DataFrame,
     key: str,

@@ -353,9 +353,3 @@ def subcategory_options_per_selection(product_report: DataFrame, selections: Dat
     )
     unfiltered = open_sels.join(salted_every, "_salt", "inner").select("selection_id", "subcategory")
     return by_category.unionByName(unfiltered).distinct()
-
-
-def ordered_by_labels(df: DataFrame, col: str, labels: Sequence[str]) -> DataFrame:
-    """Sort rows by the position of ``col`` in ``labels``."""
-    return df.orderBy(_label_order(col, labels))
-
