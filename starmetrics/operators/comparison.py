@@ -1,10 +1,12 @@
 """Performance comparisons, part-to-whole shares and ranked lists.
 
-Lines are joined to the product or customer dimension with a left equi-join
-on the dimension's key, so a repeated dimension key multiplies its lines and a
-missing key yields NULL attributes (a group of its own). Aggregation happens
-before any window; grand totals are uncorrelated scalar subqueries over the
-already-aggregated rows, so no operator moves all lines to one task.
+Dimension attributes come from a left join on the dimension's key, with the
+semantics of joining every line (a repeated dimension key multiplies its
+lines; a NULL or unknown key yields NULL attributes, a group of its own), but
+the lines are first summed per key and period (``sums_by_dimension``), so only
+those per-key rows meet the dimension. Windows run over aggregated rows; grand
+totals are uncorrelated scalar subqueries over aggregated rows, so no operator
+moves all lines to one task.
 """
 
 from __future__ import annotations
