@@ -202,6 +202,31 @@ def monthly_sales_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame
     )
 
 
+def product_cohort_revenue(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales per (launch year of the product, calendar year of the order) over dated lines.
+
+    The launch year is the year of the product's ``start_date``; lines of
+    products without a start date or missing from the dimension form the NULL
+    cohort. ``share_of_year`` is the cohort's share of the year's sales in
+    percent (two decimals), showing how catalogue generations age.
+    """
+    per = sums_by_dimension(
+        dated_lines(fact),
+        "product_key",
+        products.select("product_key", F.year("start_date").alias("launch_year")),
+        ["launch_year"],
+        [F.year("order_date").alias("order_year")],
+        {"total_sales": F.col("sales_amount")},
+    )
+    year_sales = F.sum("total_sales").over(Window.partitionBy("order_year"))
+    return per.select(
+        "launch_year",
+        "order_year",
+        "total_sales",
+        round_half_away(safe_ratio(F.col("total_sales"), year_sales) * 100.0, 2).alias("share_of_year"),
+    )
+
+
 def top_k_with_ties(
     df: DataFrame,
     by: list[str],

@@ -221,6 +221,11 @@ def monthly_sales_by_country_job(spark: SparkSession, data_dir: str) -> DataFram
     return comparison.monthly_sales_by_country(s.fact, s.customers)
 
 
+def product_cohort_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = read_star(spark, data_dir)
+    return comparison.product_cohort_revenue(s.fact, s.products)
+
+
 def top_products_per_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.top_products_per_year(read_star(spark, data_dir).fact, k=10)
 
@@ -308,6 +313,18 @@ WHERE f.order_date IS NOT NULL
 GROUP BY 1, 2
 """
 
+PRODUCT_COHORT_REVENUE_SQL = """
+WITH c AS (
+  SELECT CAST(year(p.start_date) AS INTEGER) AS launch_year, CAST(year(f.order_date) AS INTEGER) AS order_year,
+         CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+  FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+  WHERE f.order_date IS NOT NULL GROUP BY 1, 2)
+SELECT launch_year, order_year, total_sales,
+       round(total_sales::DOUBLE / nullif(sum(total_sales) OVER (PARTITION BY order_year), 0)::DOUBLE * 100, 2)
+           AS share_of_year
+FROM c
+"""
+
 TOP_PRODUCTS_PER_YEAR_SQL = """
 WITH s AS (
   SELECT CAST(year(order_date) AS INTEGER) AS order_year, product_key, CAST(sum(sales_amount) AS BIGINT) AS total_sales

@@ -34,6 +34,7 @@ CASES = [
     (A.running_sales_by_category_job, A.RUNNING_SALES_BY_CATEGORY_SQL),
     (A.monthly_sales_by_country_job, A.MONTHLY_SALES_BY_COUNTRY_SQL),
     (A.top_products_per_year_job, A.TOP_PRODUCTS_PER_YEAR_SQL),
+    (A.product_cohort_revenue_job, A.PRODUCT_COHORT_REVENUE_SQL),
     (A.product_cost_bands_job, A.PRODUCT_COST_BANDS_SQL),
     (A.cost_band_counts_job, A.COST_BAND_COUNTS_SQL),
     (A.customer_spending_job, A.CUSTOMER_SPENDING_SQL),
