@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmetrics.functions.columns import first_of_month, months_between_boundaries
@@ -72,37 +72,32 @@ def customer_segment_counts(fact: DataFrame, customers: DataFrame, rules: Rules
     )
 
 
-def _month_grid(spark_df: DataFrame, start: dt.date, end: dt.date, labels: list[str]) -> DataFrame:
-    """One row per (month start, label) from ``start``'s month to ``end``'s month."""
-    first = dt.date(start.year, start.month, 1)
-    last = dt.date(end.year, end.month, 1)
-    return (
-        spark_df.sparkSession.range(1)
-        .select(F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("month"))
-        .select("month", F.explode(F.array(*[F.lit(x) for x in labels])).alias("customer_segment"))
-    )
+def _month_start(d: dt.date | Column) -> Column:
+    return F.trunc(F.lit(d), "month") if isinstance(d, dt.date) else F.trunc(d, "month")
 
 
 def segment_history_monthly(
     fact: DataFrame,
-    start: dt.date = dt.date(2017, 1, 31),
-    end: dt.date = dt.date(2024, 12, 31),
+    start: dt.date | None = None,
+    end: dt.date | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Customer segment counts as they stood at every month end from ``start`` to ``end``.
 
+    ``start`` and ``end`` default to the first and last month with a dated line.
     At month end E a fact customer key's spend is the sum of its dated lines up
     to E and its span the months between its first and last order up to E.
     Plan: aggregate lines to (customer, month); a window per customer (at most
     one row per active month) gives the segment from each active month on;
     each change becomes a +1 / -1 event, and a running sum per segment over the
-    month grid yields the counts. Work is linear in customer-months.
+    month grid yields the counts. Work is linear in customer-months; no
+    customer is ever paired with every month.
     """
-    first_month = dt.date(start.year, start.month, 1)
-    last_month = dt.date(end.year, end.month, 1)
+    dated = dated_lines(fact)
+    first_month = _month_start(start if start is not None else dated.agg(F.min("order_date")).scalar())
+    last_month = _month_start(end if end is not None else dated.agg(F.max("order_date")).scalar())
     monthly = (
-        dated_lines(fact)
-        .where(F.col("customer_key").isNotNull())
+        dated.where(F.col("customer_key").isNotNull())
         .groupBy("customer_key", first_of_month("order_date").alias("month"))
         .agg(F.sum("sales_amount").alias("spend"), F.min("order_date").alias("first_date"))
     )
@@ -119,20 +114,22 @@ def segment_history_monthly(
     )
     # A state holds from its month until the next active month; months before
     # the grid collapse onto its first month and months after it never show.
-    clamp = F.greatest(F.col("month"), F.lit(first_month))
-    enter = states.select(clamp.alias("month"), "customer_segment", F.lit(1).alias("delta"))
+    enter = states.select(F.greatest(F.col("month"), first_month).alias("month"), "customer_segment", F.lit(1).alias("delta"))
     leave = states.where(F.col("next_month").isNotNull()).select(
-        F.greatest(F.col("next_month"), F.lit(first_month)).alias("month"),
+        F.greatest(F.col("next_month"), first_month).alias("month"),
         "customer_segment",
         F.lit(-1).alias("delta"),
     )
     deltas = (
         enter.unionByName(leave)
-        .where(F.col("month") <= F.lit(last_month))
+        .where(F.col("month") <= last_month)
         .groupBy("month", "customer_segment")
         .agg(F.sum("delta").alias("delta"))
     )
-    grid = _month_grid(fact, start, end, list(rules.customer.labels))
+    labels = F.array(*[F.lit(x) for x in rules.customer.labels])
+    grid = fact.sparkSession.range(1).select(
+        F.explode(F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH"))).alias("month"),
+    ).select("month", F.explode(labels).alias("customer_segment"))
     running = Window.partitionBy("customer_segment").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return (
         grid.join(deltas, ["month", "customer_segment"], "left")
@@ -144,18 +141,25 @@ def segment_history_monthly(
 
 def customer_segment_migration(
     fact: DataFrame,
-    from_end: dt.date = dt.date(2023, 12, 31),
-    to_end: dt.date = dt.date(2024, 12, 31),
+    from_end: dt.date | None = None,
+    to_end: dt.date | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """How many fact customer keys moved between segments from one cut-off date to the next.
 
-    One pass over the dated lines computes both cut-off states per customer
-    with conditional aggregates; a customer without a line by ``from_end`` comes
-    from ``NONE``.
+    The cut-offs default to the last year end of the data (December 31 of the
+    latest order's year) and the year end before it. One pass over the dated
+    lines computes both cut-off states per customer with conditional
+    aggregates; a customer without a line by ``from_end`` comes from ``NONE``.
     """
     d = F.col("order_date")
-    by1, by2 = d <= F.lit(from_end), d <= F.lit(to_end)
+    if to_end is None:
+        latest = dated_lines(fact).agg(F.max("order_date")).scalar()
+        to_col = F.make_date(F.year(latest), F.lit(12), F.lit(31))
+    else:
+        to_col = F.lit(to_end)
+    from_col = F.lit(from_end) if from_end is not None else F.add_months(to_col, -12)
+    by1, by2 = d <= from_col, d <= to_col
     amt = F.col("sales_amount")
     per = (
         dated_lines(fact)
