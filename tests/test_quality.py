@@ -98,3 +98,17 @@ def test_frequent_products_bounds(spark, data_root, which):
             assert key not in got
         if key in got:
             assert abs(got[key] - n) <= 0.001 * total
+
+
+def test_totals_balance_when_dimension_keys_are_unique(spark, sf001):
+    from starmetrics.operators import quality
+    from starmetrics.sources.tables import read_star
+
+    s = read_star(spark, sf001)
+    customers = s.customers.dropDuplicates(["customer_key"])
+    products = s.products.dropDuplicates(["product_key"])
+    row = quality.reconcile_report_totals(s.fact, customers, products, "2025-01-15").first()
+    assert row["balanced"] is True
+    assert row["all_sales"] == row["dated_sales"] + row["undated_sales"]
+    repeated = quality.reconcile_report_totals(s.fact, s.customers, s.products, "2025-01-15").first()
+    assert repeated["balanced"] is False
