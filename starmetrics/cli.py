@@ -77,3 +77,7 @@ def main(argv: list[str] | None = None) -> int:
         writer.parquet(args.out)
     print(f"{args.job}: {time.perf_counter() - start:.3f} s", file=sys.stderr)
     return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())
