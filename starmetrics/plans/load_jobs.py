@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,13 +34,25 @@ def load_gold_tables(spark: SparkSession, landing: DataFrame, database: str = "g
     read back from the tables.
     """
     warehouse.create_warehouse(spark, database, location)
-    for table in LOAD_ORDER:
-        warehouse.refresh_table(csv_landing.read_landing_table(landing, table), f"{database}.{table}")
-    rejects = None
-    for table in LOAD_ORDER:
-        bad = csv_landing.landing_rejects(landing, [table]).withColumn("table_name", F.lit(table))
-        rejects = bad if rejects is None else rejects.unionByName(bad)
-    warehouse.refresh_table(rejects, f"{database}.{warehouse.QUARANTINE_TABLE}")
+    # Each table's lines are parsed once and feed both its refresh and the
+    # quarantine; the parsed rows are kept (memory, then disk) only for the load.
+    parsed = {t: csv_landing.parse_landing(landing, t).persist(StorageLevel.MEMORY_AND_DISK) for t in LOAD_ORDER}
+    try:
+        rejects = None
+        for table in LOAD_ORDER:
+            good = parsed[table].where(F.col("reason").isNull()).select([f.name for f in TABLE_SCHEMAS[table].fields])
+            warehouse.refresh_table(good, f"{database}.{table}")
+            bad = (
+                parsed[table]
+                .where(F.col("reason").isNotNull())
+                .select(*csv_landing.REJECT_COLUMNS)
+                .withColumn("table_name", F.lit(table))
+            )
+            rejects = bad if rejects is None else rejects.unionByName(bad)
+        warehouse.refresh_table(rejects, f"{database}.{warehouse.QUARANTINE_TABLE}")
+    finally:
+        for df in parsed.values():
+            df.unpersist()
     quarantine = spark.table(f"{database}.{warehouse.QUARANTINE_TABLE}")
     out = None
     for table in LOAD_ORDER:
