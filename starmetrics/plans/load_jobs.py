@@ -102,10 +102,14 @@ def incremental_fact_load(
             break
         fid = _file_id(name)
         parsed = csv_landing.parse_landing(sales_files.where(F.col("file_name") == name), FACT_SALES)
-        good = parsed.where(F.col("reason").isNull()).select(*[f.name for f in FACT_SALES_SCHEMA.fields])
-        good.write.mode("overwrite").parquet(f"{data_path}/load_file={fid}")
-        bad = parsed.where(F.col("reason").isNotNull()).select(*csv_landing.REJECT_COLUMNS)
-        bad.write.mode("overwrite").parquet(f"{quarantine_path}/load_file={fid}")
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            good = parsed.where(F.col("reason").isNull()).select(*[f.name for f in FACT_SALES_SCHEMA.fields])
+            good.write.mode("overwrite").parquet(f"{data_path}/load_file={fid}")
+            bad = parsed.where(F.col("reason").isNotNull()).select(*csv_landing.REJECT_COLUMNS)
+            bad.write.mode("overwrite").parquet(f"{quarantine_path}/load_file={fid}")
+        finally:
+            parsed.unpersist()
         spark.createDataFrame([(name, fid)], "file_name string, load_file string").write.mode("append").parquet(
             ledger_path
         )
