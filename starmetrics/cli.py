@@ -36,6 +36,18 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return jobs
 
 
+def describe(name: str) -> str:
+    """First docstring line of the job, or of the operator of the same name behind it."""
+    from starmetrics.operators import approx, comparison, explore, learn, quality, reports, segments, trends
+
+    fn = available_jobs()[name]
+    for module in (trends, comparison, segments, reports, explore, quality, approx, learn):
+        op = getattr(module, name, None)
+        if callable(op) and op.__doc__:
+            return op.__doc__.strip().splitlines()[0]
+    return fn.__doc__.strip().splitlines()[0] if fn.__doc__ else ""
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="starmetrics", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -52,7 +64,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.command == "list":
-        print("\n".join(sorted(jobs)))
+        width = max(len(n) for n in jobs)
+        print("\n".join(f"{n:<{width}}  {describe(n)}" for n in sorted(jobs)))
         return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'starmetrics list'")

@@ -133,30 +133,36 @@ def read_incremental_fact(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def read_fact_sales_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good landing lines of the sales files as typed order lines; rejected lines go to a quarantine folder."""
     landing = read_table(spark, data_dir, CSV_LANDING)
     return csv_landing.read_landing_table(landing, FACT_SALES, new_work_folder(spark, "quarantine"))
 
 
 def read_dim_customers_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good landing lines of the customer file as typed dimension rows; rejects go to a quarantine folder."""
     landing = read_table(spark, data_dir, CSV_LANDING)
     return csv_landing.read_landing_table(landing, DIM_CUSTOMERS, new_work_folder(spark, "quarantine"))
 
 
 def read_dim_products_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good landing lines of the product file as typed dimension rows; rejects go to a quarantine folder."""
     landing = read_table(spark, data_dir, CSV_LANDING)
     return csv_landing.read_landing_table(landing, DIM_PRODUCTS, new_work_folder(spark, "quarantine"))
 
 
 def csv_reject_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected landing line with its file, line number and reason."""
     return csv_landing.landing_rejects(read_table(spark, data_dir, CSV_LANDING))
 
 
 def load_gold_tables_from_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full refresh of the gold tables and the quarantine from landing lines; loaded and rejected counts."""
     landing = read_table(spark, data_dir, CSV_LANDING)
     return load_gold_tables(spark, landing, "gold", new_work_folder(spark, "gold"))
 
 
 def fact_sales_incremental_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing sales files appended one at a time, each exactly once; returns the fact table."""
     landing = read_table(spark, data_dir, CSV_LANDING)
     return incremental_fact_load(spark, landing, new_work_folder(spark, "fact-incremental"))
 

@@ -58,6 +58,7 @@ def approx_median_order_value_by_segment_job(spark: SparkSession, data_dir: str)
 
 
 def approx_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products on at least one percent of the lines with a product key, with their line counts."""
     return approx.frequent_products(read_star(spark, data_dir).fact, min_share=0.01)
 
 

@@ -133,6 +133,7 @@ def dashboard_refresh(
 
 
 def export_report_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both reports written as Parquet and CSV snapshots under a fresh folder; rows written per snapshot."""
     s = read_star(spark, data_dir)
     return export_report_snapshots(s.fact, s.customers, s.products, new_work_folder(spark, "snapshots"), REPORT_AS_OF)
 
