@@ -8,10 +8,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmetrics.llm import byte_pairs, fingerprints, near_duplicates, nearest_vectors, packing
+from starmetrics.llm import (
+    byte_pairs,
+    fingerprints,
+    license_scan,
+    near_duplicates,
+    nearest_vectors,
+    packing,
+    personal_data,
+    shards,
+    toxicity,
+    url_filter,
+)
 from starmetrics.sources.tables import read_table
 
 
@@ -20,6 +31,66 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+# Rules by host and start of the path; the longest that fits decides.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def held_out() -> Column:
+    """Every fifth document, by a checksum of its id, is kept from training."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labelled ones that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity_model(docs, read_table(spark, data_dir, "labels"), ~held_out())
+    scored = toxicity.score_documents(docs, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def license_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in every document: where exact phrases stand, and all labels found."""
+    found = license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+    exact = F.filter("spans", lambda s: s["exact"])
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    starts = F.transform(exact, lambda s: s["first_word"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(exact).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(exact).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["coverage"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def sharding_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in random order in 40 shards whose row counts differ by one at most."""
+    dealt = shards.shuffle_into_shards(read_table(spark, data_dir, "documents"), 40)
+    return dealt.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *(count(k.name) for k in personal_data.KINDS),
+        F.sha2(personal_data.span_list(F.col("base_spans")).cast("binary"), 256).alias("base_sha256"),
+        personal_data.span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def url_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict for the url of every page."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
 def near_duplicate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share 85 % of their four-word shingles."""
     return near_duplicates.near_duplicate_components(read_table(spark, data_dir, "documents"), 4, 85)
