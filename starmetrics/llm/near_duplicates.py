@@ -4,7 +4,8 @@ Candidates come from PartEnum signatures (Arasu, Ganti and Kaushik, 2006). The
 hash range of shingles is cut into parts, and parts into thirds. Two sets whose
 sizes lie in one band and that are similar enough differ in so few shingles that
 in some part at most one third differs, so one of the three pairs of thirds is
-equal in both and gives both the same signature. No similar pair is missed.
+equal in both and gives both the same signature. Some parts more than needed
+allow each set to leave out its emptiest ones. No similar pair is missed.
 """
 
 from __future__ import annotations
@@ -21,10 +22,9 @@ from starmetrics.llm.words import distinct, mix, shingle_sets
 
 # Largest set of a band over the largest of the band below.
 BAND_RATIO = 1.25
-# Signatures over fewer shingles than this say little; they are left out where
-# the spare parts (a share of all parts) make up for them.
-MIN_SHINGLES = 2
-SPARE_PARTS = 0.1
+# Share of its parts that each set leaves out: those with the fewest shingles,
+# which many unlike sets have in common. Twice as many parts are added for it.
+LEFT_OUT = 0.1
 # Shingles that one comparison block holds in a task's memory.
 BLOCK_SHINGLES = 1_000_000
 
@@ -55,17 +55,16 @@ def signatures(s: np.ndarray, percent: int, bounds: np.ndarray) -> np.ndarray:
         if differing == 0:  # only equal sets link here, and those share their key already
             continue
         parts = differing // 2 + 1
-        spare = int(parts * SPARE_PARTS)
-        parts += spare
+        left_out = int(parts * LEFT_OUT)
+        parts += 2 * left_out
         cuts = (np.arange(1, 3 * parts) * (2.0**64 / (3 * parts))).astype(np.uint64)
         at = np.concatenate(([0], np.searchsorted(s, cuts), [n]))
         third, count = (sums[at[1:]] - sums[at[:-1]]).reshape(parts, 3), np.diff(at).reshape(parts, 3)
         pair = third.sum(axis=1, keepdims=True, dtype=np.uint64) - third
-        telling = count.sum(axis=1, keepdims=True) - count >= MIN_SHINGLES
-        if (~telling).any(axis=1).sum() > spare:
-            telling[:] = True
+        fewest = (count.sum(axis=1) - count.max(axis=1)) * (n + 1) + count.sum(axis=1)
+        kept = np.argpartition(fewest, left_out)[left_out:]
         place = np.arange(3 * parts, dtype=np.uint64).reshape(parts, 3) + np.uint64(band << 40)
-        out.append(mix(pair + mix(place + np.uint64(1)))[telling])
+        out.append(mix(pair + mix(place + np.uint64(1)))[kept].ravel())
     return np.concatenate(out) if out else np.empty(0, dtype=np.uint64)
 
 
