@@ -23,11 +23,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmetrics.llm.words import LOWER, SPACE, hash_spans, utf8
+from starmetrics.llm.words import LOWER, SPACE, hash_spans, in_parts, utf8
 
 # How byte-level vocabularies split text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SHIFT = np.int64(32)
+# Text that is encoded together: more of it repeats more words but takes more memory.
+BATCH_BYTES = 16_000_000
 # 1 for ASCII letters, 2 for ASCII punctuation but the apostrophe, which can begin a word ending.
 _KIND = np.array([1 if chr(b).isalpha() and b < 128 else 2 if chr(b) in string.punctuation.replace("'", "") else 0 for b in range(256)], np.uint8)
 
@@ -225,7 +227,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     vocabulary = BytePairs(tokenizer_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, BATCH_BYTES):
             ids = list(vocabulary.encode(batch.column("text")))
             yield pa.RecordBatch.from_arrays(
                 [

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmetrics.llm.words import LETTER_OR_DIGIT, Words, distinct, mix
+from starmetrics.llm.words import LETTER_OR_DIGIT, Words, distinct, in_parts, mix
 
 # Share of documents that a term must at least and may at most occur in.
 LOWEST_SHARE = 0.001
@@ -37,7 +37,7 @@ def lexicon(docs: DataFrame, lowest_share: float = LOWEST_SHARE, highest_share:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             words = Words(batch.column("text"), LETTER_OR_DIGIT)
             h = words.hashes()
             terms = [distinct(h[a:b]) for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist())]
@@ -155,7 +155,7 @@ def fingerprint_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints, held = Fingerprints(terms), []
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = held + list(zip(*(batch.column(c).to_pylist() for c in ("range", "borrowed", "doc_id", "text"))))
             held = rows[-1:]
             pairs = [i for i in range(len(rows) - 1) if not rows[i][1] and rows[i][0] == rows[i + 1][0]]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmetrics.llm.components import connected_components
-from starmetrics.llm.words import distinct, mix, shingle_sets
+from starmetrics.llm.words import in_parts, mix, shingle_sets
 
 # Largest set of a band over the largest of the band below.
 BAND_RATIO = 1.25
@@ -72,7 +72,7 @@ def shingle_set_keys(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Per document: doc_id, n_shingles and set_key, equal for equal shingle sets and NULL for empty ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = shingle_sets(batch.column("text"), shingle_words)
             keys = [_set_key(s) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -94,7 +94,7 @@ def _sharing_sets(docs: DataFrame, shingle_words: int, percent: int) -> DataFram
     buckets = 8 * partitions
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = {_set_key(s): s for s in shingle_sets(batch.column("text"), shingle_words) if len(s)}
             if not sets:
                 continue
@@ -190,7 +190,7 @@ def _verified_links(docs: DataFrame, blocks: DataFrame, shingle_words: int, perc
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held = None, {}
-        for batch in batches:
+        for batch in in_parts(batches):
             links = []
             columns = [batch.column(c).to_pylist() for c in ("hub", "x", "y", "set_key", "doc_id")]
             for *here, key, doc_id, s in zip(*columns, shingle_sets(batch.column("text"), shingle_words)):

@@ -11,7 +11,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmetrics.llm.byte_pairs import BytePairs
+from starmetrics.llm.byte_pairs import BATCH_BYTES, BytePairs
+from starmetrics.llm.words import in_parts
 
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -89,7 +90,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base, n_windows, rest = TaskContext.get().partitionId() << 32, 0, []
-        for batch in batches:
+        for batch in in_parts(batches, BATCH_BYTES):
             whole = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), vocabulary.encode(batch.column("text"))):
                 ids = np.append(ids, end_id).astype("<u4")

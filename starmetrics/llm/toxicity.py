@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmetrics.llm.words import LETTER, Words, distinct, hash_spans, utf8
+from starmetrics.llm.words import LETTER, Words, distinct, hash_spans, in_parts, utf8
 
 # Labelled documents that the model is trained on at most, a third of them toxic if there are as many.
 SAMPLE_DOCUMENTS = 6_000
@@ -190,7 +190,7 @@ def fit_toxicity_model(
     clean = known.where("toxic = 0").orderBy(*in_order).limit(sample_documents - sample_documents // 3)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             row, value = _features(Words(batch.column("text"), LETTER))
             value = value[np.argsort(row, kind="stable")]
             ends = np.concatenate(([0], np.cumsum(np.bincount(row, minlength=batch.num_rows))))
@@ -217,7 +217,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(batch.column("text")))], ["doc_id", "score"])
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -228,7 +228,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, most: float = 0.5) -> D
     """The rows of ``docs``, with all their columns, whose text scores below ``most``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             yield batch.filter(pa.array(model.score(batch.column("text")) < most))
 
     return docs.mapInArrow(run, docs.schema)

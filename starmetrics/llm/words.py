@@ -6,7 +6,7 @@ time in numpy loops instead of on one Python object per word.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +51,17 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], n_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in parts with about ``n_bytes`` of text, so that arrays over its words stay small."""
+    for batch in batches:
+        ends, first = utf8(batch.column("text"))[1][1:], 0
+        while first < batch.num_rows:
+            before = ends[first - 1] if first else 0
+            after = max(first + 1, int(np.searchsorted(ends, before + n_bytes, side="right")))
+            yield batch.slice(first, after - first)
+            first = after
+
+
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each stretch ``data[start:end]``."""
     length = end - start
