@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starmetrics.llm.words import LETTER, Words, distinct, hash_spans, in_parts, utf8
 
 # Labelled documents that the model is trained on at most, a third of them toxic if there are as many.
-SAMPLE_DOCUMENTS = 6_000
+SAMPLE_DOCUMENTS = 4_000
 # Word beginnings, in bytes, that are features besides whole words: stems keep their meaning under new endings.
 STEM_BYTES = (4, 5, 6)
 # General insults, known before any label is seen.
@@ -150,14 +150,23 @@ def _model_from(found: list[np.ndarray], patterns: np.ndarray, labels: np.ndarra
     n_toxic, n_clean = int(labels.sum()), int((1 - labels).sum())
     if not n_toxic or not n_clean:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), float(np.log((n_toxic + 0.5) / (n_clean + 0.5))))
-    row, value = np.repeat(np.arange(len(found)), [len(f) for f in found]), np.concatenate(found)
-    names, column = np.unique(value, return_inverse=True)
+    row, value = np.repeat(np.arange(len(found), dtype=np.int32), [len(f) for f in found]), np.concatenate(found)
+    insults = Words(pa.array(INSULTS), LETTER).hashes() & ~ONCE_MORE
+    listed = np.bincount(row[np.isin(value, insults)], minlength=len(found)) > 0
+    names, n = np.unique(value, return_counts=True)
+    names = names[n >= LEAST_DOCUMENTS]  # most features occur once and take most of the memory
+    if not len(names):
+        return ToxicityModel(names, np.empty(0), float(np.log((n_toxic + 0.5) / (n_clean + 0.5))))
+    column = np.minimum(np.searchsorted(names, value), len(names) - 1).astype(np.int32)
+    often = names[column] == value
+    row, column = row[often], column[often]
+    del value, often
     in_toxic = np.bincount(column, weights=labels[row], minlength=len(names))
     in_clean = np.bincount(column, minlength=len(names)) - in_toxic
     share_toxic, share_clean = (in_toxic + 0.5) / (n_toxic + 1), (in_clean + 0.5) / (n_clean + 1)
     pooled = (in_toxic + in_clean + 1) / (n_toxic + n_clean + 2)
     signal = (share_toxic - share_clean) / np.sqrt(pooled * (1 - pooled) * (1 / n_toxic + 1 / n_clean))
-    usable = np.flatnonzero((in_toxic + in_clean >= LEAST_DOCUMENTS) & (np.abs(signal) > 3))
+    usable = np.flatnonzero(np.abs(signal) > 3)
     usable = usable[np.argsort(-np.abs(signal[usable]), kind="stable")[:MOST_FEATURES]]
     place = np.full(len(names), -1)
     place[usable] = np.arange(len(usable))
@@ -165,8 +174,6 @@ def _model_from(found: list[np.ndarray], patterns: np.ndarray, labels: np.ndarra
     x = np.zeros((len(found), len(usable)), dtype=np.float32)
     x[row[held], place[column[held]]] = 1
 
-    insults = Words(pa.array(INSULTS), LETTER).hashes() & ~ONCE_MORE
-    listed = np.bincount(row[np.isin(value, insults)], minlength=len(found)) > 0
     unusual = patterns > np.quantile(patterns, 0.9, axis=0)
     votes = np.column_stack((x[:, _telling(x, labels, share_toxic[usable] > 8 * share_clean[usable])], listed, unusual))
     return ToxicityModel(names[usable], *_train(x, label_probabilities(votes, labels)))
