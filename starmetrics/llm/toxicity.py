@@ -31,6 +31,8 @@ ONCE_MORE = np.uint64(1)
 MOST_VOTERS = 96
 # Correlation, given toxicity, from which voters count as repeating each other.
 REPEATS = 0.5
+# Share of the annotators' labels that is right at least.
+LABEL_TRUST = 0.99
 MOST_FEATURES = 2_000
 LEAST_DOCUMENTS = 3
 PATTERNS = 3
@@ -94,7 +96,9 @@ class ToxicityModel:
 def label_probabilities(votes: np.ndarray, labels: np.ndarray, rounds: int = 25) -> np.ndarray:
     """The probability that each document is toxic, by a generative model of ``votes`` (documents by voters, 1 or 0).
 
-    The annotators' labels are one more voter, whose errors are estimated too.
+    A voter that does not fire abstains: an English word list says nothing about
+    a German text. The annotators' labels are one more voter, which never
+    abstains and whose errors are estimated too, up to a limit.
     Voters that repeat each other, beyond what toxicity explains, share their
     weight.
     """
@@ -104,14 +108,15 @@ def label_probabilities(votes: np.ndarray, labels: np.ndarray, rounds: int = 25)
         mass = np.array([belief.sum(), (1 - belief).sum()])
         toxic = (votes.T @ belief + 0.1) / (mass[0] + 1)
         clean = (votes.T @ (1 - belief) + 0.1) / (mass[1] + 1)
+        toxic[-1], clean[-1] = max(toxic[-1], LABEL_TRUST), min(clean[-1], 1 - LABEL_TRUST)
         rest = votes - np.outer(belief, toxic) - np.outer(1 - belief, clean)
         spread = np.sqrt((rest**2).mean(axis=0)) + 1e-9
         together = (rest.T @ rest) / len(votes) / np.outer(spread, spread)
         together[together < REPEATS] = 0
         np.fill_diagonal(together, 0)
         weight = 1 / (1 + together.sum(axis=1))
-        fires, silent = weight * np.log(toxic / clean), weight * np.log((1 - toxic) / (1 - clean))
-        odds = np.log((mass[0] + 1) / (mass[1] + 1)) + votes @ fires + (1 - votes) @ silent
+        odds = np.log((mass[0] + 1) / (mass[1] + 1)) + votes @ (weight * np.log(toxic / clean))
+        odds += (1 - votes[:, -1]) * np.log((1 - toxic[-1]) / (1 - clean[-1]))
         belief = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return belief
 
