@@ -73,7 +73,6 @@ def incremental_fact_load(
     spark: SparkSession,
     landing: DataFrame,
     table_path: str,
-    max_files: int | None = None,
 ) -> DataFrame:
     """Append landing sales files to a fact table one file at a time, each exactly once.
 
@@ -81,8 +80,8 @@ def incremental_fact_load(
     to their own folder ``load_file=<id>`` under ``table_path`` (overwritten if
     a previous attempt died mid-write), its rejected lines to the quarantine
     beside it, and only then is the file recorded in the ledger. A restart
-    skips ledger files, so no file is lost or doubled. ``max_files`` stops
-    after that many new files (a bounded run). Returns the fact table.
+    skips ledger files, so no file is lost or doubled. Returns the
+    fact table.
     """
     data_path = f"{table_path}/data"
     quarantine_path = f"{table_path}/quarantine"
@@ -94,12 +93,9 @@ def incremental_fact_load(
         done = {r[0] for r in spark.read.parquet(ledger_path).select("file_name").collect()}
     except AnalysisException:
         done = set()
-    loaded = 0
     for name in names:
         if name in done:
             continue
-        if max_files is not None and loaded >= max_files:
-            break
         fid = _file_id(name)
         parsed = csv_landing.parse_landing(sales_files.where(F.col("file_name") == name), FACT_SALES)
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
@@ -113,7 +109,6 @@ def incremental_fact_load(
         spark.createDataFrame([(name, fid)], "file_name string, load_file string").write.mode("append").parquet(
             ledger_path
         )
-        loaded += 1
     return read_incremental_fact(spark, table_path)
 
 

@@ -15,16 +15,9 @@ from pyspark.sql import functions as F
 
 from starmetrics.operators import explore, reports
 from starmetrics.plans.analysis_jobs import CUSTOMER_REPORT_SQL, PRODUCT_REPORT_SQL, REPORT_AS_OF
-from starmetrics.plans.dashboard_jobs import (
-    DEFAULT_AGE_GROUPS,
-    DEFAULT_CATEGORIES,
-    DEFAULT_CUSTOMER_SEGMENTS,
-    DEFAULT_PRODUCT_SEGMENTS,
-    DEFAULT_SUBCATEGORIES,
-)
 from starmetrics.session import new_work_folder
 from starmetrics.sources import snapshots, warehouse
-from starmetrics.sources.tables import read_star
+from starmetrics.sources.tables import DASHBOARD_FILTERS, read_star, read_table
 
 
 class SnapshotExportError(RuntimeError):
@@ -36,9 +29,9 @@ def export_report_snapshots(
     customers: DataFrame,
     products: DataFrame,
     directory: str,
-    as_of: dt.date | None = REPORT_AS_OF,
+    as_of: dt.date | None = None,
 ) -> DataFrame:
-    """Write both reports under ``directory`` as Parquet and CSV snapshots.
+    """Write both reports, as of ``as_of`` (today by default), under ``directory`` as Parquet and CSV snapshots.
 
     Returns one row per written snapshot: view_name, format and row_count, the
     latter read back from the written files.
@@ -143,23 +136,27 @@ def load_report_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     s = read_star(spark, data_dir)
     folder = new_work_folder(spark, "snapshots")
     export_report_snapshots(s.fact, s.customers, s.products, folder, REPORT_AS_OF).collect()
-    return snapshots.load_report(spark, folder, "customer_reports", "parquet").data
+    loaded = snapshots.load_report(spark, folder, "customer_reports", "parquet")
+    if not loaded.ok:
+        raise RuntimeError(f"neither snapshot of the customer report in {folder} can be read")
+    return loaded.data
+
+
+def latest_selection(filters: DataFrame, page: str, columns: list[str]) -> dict[str, list[str] | None]:
+    """The newest saved selection of a dashboard page, as lists by column; without any, nothing is filtered."""
+    newest = filters.where(F.col("page") == page).orderBy(F.desc("created_at"), F.desc("selection_id")).select(*columns).first()
+    return newest.asDict() if newest else dict.fromkeys(columns)
 
 
 def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the snapshots, then run the dashboard's standard view over them."""
+    """Export the snapshots, then run the dashboard over them with the newest saved selection of each page."""
     s = read_star(spark, data_dir)
     folder = new_work_folder(spark, "snapshots")
     export_report_snapshots(s.fact, s.customers, s.products, folder, REPORT_AS_OF).collect()
-    return dashboard_refresh(
-        spark,
-        folder,
-        DEFAULT_CUSTOMER_SEGMENTS,
-        DEFAULT_AGE_GROUPS,
-        DEFAULT_CATEGORIES,
-        DEFAULT_SUBCATEGORIES,
-        DEFAULT_PRODUCT_SEGMENTS,
-    )
+    filters = read_table(spark, data_dir, DASHBOARD_FILTERS)
+    customers = latest_selection(filters, "customers", ["customer_segments", "age_groups"])
+    products = latest_selection(filters, "products", ["categories", "subcategories", "product_segments"])
+    return dashboard_refresh(spark, folder, segments=customers["customer_segments"], age_groups=customers["age_groups"], **products)
 
 
 # --- SQL statements of what the snapshot jobs return ----------------------------------------

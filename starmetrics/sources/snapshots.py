@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,8 +64,15 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": '""',
+    "escape": '"',
     "dateFormat": "yyyy-MM-dd",
 }
+# NULL is an empty field and the empty text a quoted one. The reader names the latter by a text that no
+# report holds, so that the two stay apart; quoted fields may hold line breaks.
+_EMPTY_TEXT = "\0empty\0"
+_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "emptyValue": _EMPTY_TEXT, "multiLine": "true", "mode": "FAILFAST"}
+# Spark's names for errors that a missing, corrupt or malformed file causes.
+_UNREADABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "CANNOT_READ_FILE_FOOTER", "FAILED_READ_FILE", "MALFORMED_RECORD", "UNRESOLVED_COLUMN", "ChecksumException", "is not a Parquet file")
 
 
 def snapshot_path(directory: str, view: str, fmt: str) -> str:
@@ -103,7 +111,9 @@ def read_snapshot(spark: SparkSession, directory: str, view: str, fmt: str) -> D
     if fmt == "parquet":
         df = spark.read.parquet(path)
         return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return spark.read.schema(schema).options(**_CSV_OPTIONS, mode="FAILFAST").csv(path)
+    df = spark.read.schema(schema).options(**_CSV_READ_OPTIONS).csv(path)
+    texts = {f.name: F.when(df[f.name] == _EMPTY_TEXT, "").otherwise(df[f.name]) for f in schema.fields if f.dataType == T.StringType()}
+    return df.withColumns(texts)
 
 
 def _validate(df: DataFrame) -> None:
@@ -111,6 +121,15 @@ def _validate(df: DataFrame) -> None:
     df.agg(*[F.count(F.col(c)) for c in df.columns]).collect()
 
 
+def _is_unreadable_file(error: BaseException | None) -> bool:
+    """Whether an error or one that caused it says that a file is missing, corrupt or malformed."""
+    while error is not None:
+        if any(name in f"{error} {getattr(error, '_stackTrace', '')}" for name in _UNREADABLE):
+            return True
+        error = error.__cause__
+    return False
+
+
 @dataclass(frozen=True)
 class LoadedReport:
     """A report read for the dashboard; ``source`` is the format that served it, or None if neither did."""
@@ -128,7 +147,7 @@ def load_report(spark: SparkSession, directory: str, view: str, fmt: str = "parq
 
     Each candidate is validated by scanning all its columns. If neither can be
     read the result is an empty DataFrame with ``source=None``. An unknown view
-    name raises ``ValueError``.
+    name raises ``ValueError``; errors that are not the file's own are raised too.
     """
     schema = _check_view(view)
     preferred = "parquet" if fmt == "parquet" else "csv"
@@ -136,8 +155,9 @@ def load_report(spark: SparkSession, directory: str, view: str, fmt: str = "parq
         try:
             df = read_snapshot(spark, directory, view, candidate)
             _validate(df)
-        except Exception:
-            # Missing, unreadable or malformed: try the other format.
+        except PySparkException as error:
+            if not _is_unreadable_file(error):
+                raise
             continue
         return LoadedReport(df, candidate)
     return LoadedReport(spark.createDataFrame([], schema), None)

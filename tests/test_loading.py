@@ -72,10 +72,22 @@ def test_full_load_and_rerun(spark, sf001, scratch):
     spark.sql("DROP DATABASE gold_t CASCADE")
 
 
-def test_incremental_load_survives_a_stop(spark, sf001, scratch):
+def test_incremental_load_survives_a_stop(spark, sf001, scratch, monkeypatch):
     landing = read_table(spark, sf001, CSV_LANDING)
     table = scratch + "/fact"
-    partial = L.incremental_fact_load(spark, landing, table, max_files=2)
+    file_id, begun = L._file_id, []
+
+    def stop_at_third(name):
+        begun.append(name)
+        if len(begun) > 2:
+            raise RuntimeError("stopped between files")
+        return file_id(name)
+
+    monkeypatch.setattr(L, "_file_id", stop_at_third)
+    with pytest.raises(RuntimeError, match="between files"):
+        L.incremental_fact_load(spark, landing, table)
+    monkeypatch.undo()
+    partial = L.read_incremental_fact(spark, table)
     expected = csv_landing.read_landing_table(landing, "fact_sales").collect()
     assert 0 < partial.count() < len(expected)
     # A stop mid-file: the third file's data is written but not yet recorded in the ledger.

@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from starmetrics.operators import reports
+from starmetrics.operators import explore, reports
 from starmetrics.plans import snapshot_jobs as S
 from starmetrics.sources import snapshots
-from starmetrics.sources.tables import read_star
+from starmetrics.sources.tables import read_star, read_table
 from tests.oracle import assert_matches_sql, assert_same_rows
 
 
@@ -20,7 +20,7 @@ def exported(spark, data_root):
     data_dir = f"{data_root}/odd"
     folder = tempfile.mkdtemp(prefix="starmetrics-snap-")
     s = read_star(spark, data_dir)
-    summary = S.export_report_snapshots(s.fact, s.customers, s.products, folder).collect()
+    summary = S.export_report_snapshots(s.fact, s.customers, s.products, folder, S.REPORT_AS_OF).collect()
     return data_dir, folder, summary
 
 
@@ -96,12 +96,40 @@ def test_load_report_snapshot_job_matches_sql(spark, sf001):
     assert_matches_sql(S.load_report_snapshot_job(spark, sf001), S.LOAD_REPORT_SNAPSHOT_SQL, sf001)
 
 
-def test_dashboard_refresh_panels(spark, sf0001):
+def test_dashboard_refresh_applies_the_newest_selection(spark, sf0001):
     rows = S.dashboard_refresh_job(spark, sf0001).collect()
-    panels = {r["panel"] for r in rows}
-    assert {"customer_kpis", "product_kpis", "sales_by_category", "option_category"} <= panels
-    kpis = {r["label"]: r["value"] for r in rows if r["panel"] == "customer_kpis"}
-    assert kpis["all_customers"] >= kpis["total_customers"] >= kpis["vip_customers"]
+    panels = {}
+    for r in rows:
+        panels.setdefault(r["panel"], {})[r["label"]] = r["value"]
+    s, filters = read_star(spark, sf0001), read_table(spark, sf0001, "dashboard_filters").collect()
+    newest = {p: max((f for f in filters if f.page == p), key=lambda f: (f.created_at, f.selection_id)) for p in ("customers", "products")}
+    customers = reports.customer_report(s.fact, s.customers, S.REPORT_AS_OF)
+    products = reports.product_report(s.fact, s.products, S.REPORT_AS_OF)
+    c, p = newest["customers"], newest["products"]
+    for panel, kpis in (
+        ("customer_kpis", explore.customer_kpis(customers, c.customer_segments, c.age_groups)),
+        ("product_kpis", explore.product_kpis(products, p.categories, p.subcategories, p.product_segments)),
+    ):
+        expected = {k: None if v is None else float(v) for k, v in kpis.first().asDict().items()}
+        assert panels[panel] == pytest.approx(expected)
+    for panel, chart in (
+        ("sales_by_category", explore.report_sales_by_category(products).select("category", "total_sales")),
+        ("customers_by_segment", explore.customer_segment_distribution(customers).select("customer_segment", "customers")),
+        ("products_by_segment", explore.product_segment_distribution(products).select("product_segment", "products")),
+    ):
+        assert panels[panel] == {r[0]: None if r[1] is None else float(r[1]) for r in chart.collect()}
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_snapshots_keep_every_text(spark, scratch, fmt):
+    schema = snapshots.REPORT_SCHEMAS["customer_reports"]
+    # Made up for the test.
+    names = ["a\nb", "a\rb", "a\r\nb", '"q"', "b\\", '\\"x', "", None, " edge ", "a,b", '""', "\\N", "\n"]
+    rows = [tuple(n if f.name == "customer_name" else i if f.name == "customer_key" else None for f in schema.fields) for i, n in enumerate(names)]
+    snapshots.export(spark.createDataFrame(rows, schema), scratch, "customer_reports", fmt)
+    loaded = snapshots.load_report(spark, scratch, "customer_reports", fmt)
+    assert loaded.source == fmt
+    assert [r.customer_name for r in loaded.data.orderBy("customer_key").collect()] == names
 
 
 def test_reports_published_as_catalog_tables(spark, sf0001, scratch):
