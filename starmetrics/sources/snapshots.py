@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,7 +156,7 @@ def load_report(spark: SparkSession, directory: str, view: str, fmt: str = "parq
         try:
             df = read_snapshot(spark, directory, view, candidate)
             _validate(df)
-        except PySparkException as error:
+        except (PySparkException, Py4JJavaError) as error:
             if not _is_unreadable_file(error):
                 raise
             continue
