@@ -18,6 +18,8 @@ LEAST_REPEATS = 5
 # Urls that the parent's share counts for in a branch, and how many standard errors set branches apart.
 PRIOR_WEIGHT = 4.0
 SIGNIFICANCE = 2.0
+# Tasks that share the templates of one host when these are joined to what is known of the host.
+SPREAD = 16
 
 
 def _address(url: Column) -> Column:
@@ -46,29 +48,40 @@ def longest_rule(rules: dict[str, str]) -> Column:
     return found
 
 
-def _with_wildcards(urls: DataFrame, parent: list[str], segment: str) -> DataFrame:
+def _join_spread(rows: DataFrame, shared: DataFrame, keys: list[str], by: list[str]) -> DataFrame:
+    """Left join of ``shared``, one row per key, to ``rows``; a hash of ``by`` spreads the rows of one key over tasks."""
+    part = F.pmod(F.xxhash64(*by), F.lit(SPREAD)).cast("int")
+    copies = shared.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return rows.withColumn("part", part).join(copies, [*keys, "part"], "left").drop("part")
+
+
+def _with_wildcards(leaves: DataFrame, parent: list[str], segment: str) -> DataFrame:
     """Replace ``segment`` by ``*`` below every parent where it varies."""
-    nodes = urls.groupBy(*parent).agg(F.approx_count_distinct(segment).alias("children"), F.count("*").alias("n"))
-    varies = (F.col("children") > MOST_CHILDREN) & (F.col("n") < LEAST_REPEATS * F.col("children"))
+    nodes = leaves.groupBy(*parent).agg(F.approx_count_distinct(segment).alias("children"), F.sum("n").alias("uses"))
+    varies = (F.col("children") > MOST_CHILDREN) & (F.col("uses") < LEAST_REPEATS * F.col("children"))
     nodes = nodes.where(varies).select(*parent, F.lit(True).alias("varies"))
-    return urls.join(nodes, parent, "left").withColumn(segment, F.when(F.col("varies"), "*").otherwise(F.col(segment))).drop("varies")
+    joined = _join_spread(leaves, nodes, parent, ["first", "second"])
+    return joined.withColumn(segment, F.when(F.col("varies"), "*").otherwise(F.col(segment))).drop("varies")
 
 
 def _share(blocked: str, labelled: str, prior: Column) -> Column:
     return (F.col(blocked) + PRIOR_WEIGHT * prior) / (F.col(labelled) + PRIOR_WEIGHT)
 
 
-def template_shares(urls: DataFrame) -> DataFrame:
-    """The smoothed share of blocked urls of each template: host, first, second, share.
+def path_shares(leaves: DataFrame) -> DataFrame:
+    """The smoothed share of blocked urls of the template that each start of a path belongs to.
 
-    ``urls`` has these columns and ``blocked``: 1, 0, or NULL where unknown.
+    ``leaves`` has one row per host, first and second segment, with the numbers
+    of its urls: ``n`` in all, ``labelled`` and ``blocked``. Returns host,
+    first, second and share.
     """
-    count = [F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked")]
-    leaves = urls.groupBy("host", "first", "second").agg(*count)
-    sums = lambda name: [F.sum("labelled").alias(f"{name}_labelled"), F.sum("blocked").alias(f"{name}_blocked")]
-    branches = leaves.groupBy("host", "first").agg(*sums("branch"))
-    everywhere = branches.groupBy("first").agg(F.sum("branch_labelled").alias("all_labelled"), F.sum("branch_blocked").alias("all_blocked"))
-    tree = leaves.join(branches.join(everywhere, "first"), ["host", "first"])
+    named = leaves.withColumns({"branch": F.col("first"), "leaf": F.col("second")})
+    named = _with_wildcards(_with_wildcards(named, ["host"], "branch"), ["host", "branch"], "leaf")
+    sums = lambda level: [F.sum("labelled").alias(f"{level}labelled"), F.sum("blocked").alias(f"{level}blocked")]
+    templates = named.groupBy("host", "branch", "leaf").agg(*sums(""))
+    branches = named.groupBy("host", "branch").agg(*sums("branch_"))
+    tree = _join_spread(branches, named.groupBy("branch").agg(*sums("all_")), ["branch"], ["host"])
+    tree = _join_spread(templates, tree, ["host", "branch"], ["leaf"])
     # An unlabelled template is allowed, so the root's own prior lies below one half.
     tree = tree.withColumn("all_share", _share("all_blocked", "all_labelled", F.lit(0.25)))
     for level, above in (("branch_", "all_share"), ("", "branch_share")):
@@ -76,7 +89,8 @@ def template_shares(urls: DataFrame) -> DataFrame:
         error = F.sqrt(prior * (1 - prior) / F.greatest(n, F.lit(1)))
         differs = (n > 0) & (F.abs(F.col(f"{level}blocked") / F.greatest(n, F.lit(1)) - prior) > SIGNIFICANCE * error)
         tree = tree.withColumn(f"{level}share", F.when(differs, _share(f"{level}blocked", f"{level}labelled", prior)).otherwise(prior))
-    return tree.select("host", "first", "second", "share")
+    shares = tree.select("host", "branch", "leaf", "share")
+    return _join_spread(named, shares, ["host", "branch", "leaf"], ["first", "second"]).select("host", "first", "second", "share")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -104,7 +118,11 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
         .withColumn("first", F.coalesce(F.get(segments, F.lit(1)), F.lit("")))
         .withColumn("second", F.coalesce(F.get(segments, F.lit(2)), F.lit("")))
     )
-    urls = _with_wildcards(_with_wildcards(urls, ["host"], "first"), ["host", "first"], "second")
-    judged = urls.join(template_shares(urls), ["host", "first", "second"], "left")
+    start = ["host", "first", "second"]
+    leaves = urls.groupBy(*start).agg(
+        F.count("*").alias("n"), F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked")
+    )
+    # The only join of whole pages comes last, so that adaptive execution may split a host with very many.
+    judged = urls.join(path_shares(leaves.checkpoint()), start, "left")
     learned = F.when(F.col("share") > 0.5, BLOCK).otherwise(ALLOW)
     return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict"), F.col("share").alias("block_share"))
