@@ -24,7 +24,7 @@ LOWEST_SHARE = 0.001
 HIGHEST_SHARE = 0.2
 # Random subsets of the lexicon. The densest hold one term in 8, each next step half as many, so that
 # short and long texts alike have subsets with one or two of their terms.
-SUBSETS = 64
+SUBSETS = 128
 DENSEST = 3
 STEPS = 8
 
