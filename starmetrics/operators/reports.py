@@ -99,12 +99,12 @@ class Measure:
 
 
 def _line_agg(m: Measure) -> Column:
-    fn = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max, "distinct": F.countDistinct}[m.kind]
+    fn = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}[m.kind]
     return m.cast(fn(m.expr)).alias(m.name)
 
 
-def _regroup_agg(m: Measure) -> Column:
-    col = F.col(m.name)
+def _regroup_agg(m: Measure, col: Column | None = None) -> Column:
+    col = F.col(m.name) if col is None else col
     if m.kind in ("sum", "count"):
         return m.cast(F.sum(col)).alias(m.name)
     if m.kind == "min":
@@ -126,40 +126,48 @@ def entity_measures(
     Equivalent to joining every line to every dimension row with an equal key
     and grouping by the dimension's key and attributes, with all unmatched
     lines (NULL or missing key) merged into one group whose attributes are
-    ``orphan_attributes``. It is computed fact-first so that no line-level
-    data crosses a join:
-
-    1. aggregate the lines per fact key (one shuffle of pre-aggregated data;
-       distinct counts use Spark's expand-and-pre-aggregate plan, so a hot key
-       is split across tasks);
-    2. join those per-key rows to the dimension's rows and regroup by the
-       dimension attributes (per-entity data only);
-    3. compute the merged orphan group: from the per-key rows of the orphan
-       keys when every measure adds up, else from just the orphan lines (NULL
-       keys by a filter, unknown keys by a semi-join; adaptive execution
-       broadcasts the orphan keys only after measuring them, and shuffles
-       otherwise).
+    ``orphan_attributes``. The lines are read once:
+
+    1. aggregate them per fact key, and per fact key and value of each
+       ``distinct`` measure (grouping sets, so a hot key is split by its values);
+    2. mark the keys that the dimension has. Values of a known key are distinct
+       by now and are only counted; those of all other keys still meet once
+       more, because two unknown keys may share a value;
+    3. join the per-entity rows to the dimension's rows and regroup by the
+       dimension attributes.
     """
-    per_key = lines.groupBy(key).agg(F.count(F.lit(1)).alias("_lines"), *[_line_agg(m) for m in measures])
+    distinct = [m for m in measures if m.kind == "distinct"]
+    others = [m for m in measures if m.kind != "distinct"]
+    values = [f"_value{i}" for i in range(len(distinct))]
+    # grouping_id() has a bit for each column that a set leaves out, the last column's being 1.
+    no_value = 2 ** len(values) - 1
+    only = {v: no_value - 2 ** (len(values) - 1 - i) for i, v in enumerate(values)}
+    fine = (
+        lines.withColumns({v: m.expr for v, m in zip(values, distinct)})
+        .groupingSets([[F.col(key)], *([F.col(key), F.col(v)] for v in values)], key, *values)
+        .agg(F.grouping_id().alias("_set"), *[_line_agg(m) for m in others])
+    )
+    known_keys = dimension.where(F.col(key).isNotNull()).select(F.col(key).alias("_entity")).distinct()
+    orphan = F.col("_entity").isNull()
+    merged = (
+        fine.join(known_keys, F.col(key) == F.col("_entity"), "left")
+        .groupBy("_entity", "_set", *[F.when(orphan, F.col(v)).alias(f"_orphan{v}") for v in values])
+        .agg(*[F.count(v).alias(v) for v in values], *[_regroup_agg(m) for m in others])
+    )
+    # A value that several unknown keys share counts once.
+    n_distinct = {v: F.when(orphan, F.least(F.col(v), F.lit(1))).otherwise(F.col(v)) for v in values}
+    per_entity = merged.groupBy("_entity").agg(
+        *[F.sum(F.when(F.col("_set") == only[v], n_distinct[v]).otherwise(0)).alias(m.name) for v, m in zip(values, distinct)],
+        *[_regroup_agg(m, F.when(F.col("_set") == no_value, F.col(m.name))) for m in others],
+    )
     dim = dimension.where(F.col(key).isNotNull()).select(F.col(key), *attributes)
-    attr_names = [c for c in dim.columns if c != key]
-    known = per_key.join(dim, key, "inner").groupBy(key, *attr_names).agg(*[_regroup_agg(m) for m in measures])
-    dim_keys = dim.select(key).distinct()
-    orphan_per_key = per_key.join(dim_keys, key, "left_anti")
-    if any(m.kind == "distinct" for m in measures):
-        # Distinct counts do not add up across keys: go back to the orphan lines.
-        # NULL-key lines are taken by a filter, so they never form one hot join key.
-        orphan_keys = orphan_per_key.where(F.col(key).isNotNull()).select(F.col(key).alias("_orphan_key"))
-        orphan_lines = lines.where(F.col(key).isNull()).unionByName(
-            lines.join(orphan_keys, lines[key] == F.col("_orphan_key"), "left_semi")
-        )
-        merged = orphan_lines.agg(F.count(F.lit(1)).alias("_lines"), *[_line_agg(m) for m in measures])
-    else:
-        merged = orphan_per_key.agg(F.sum("_lines").alias("_lines"), *[_regroup_agg(m) for m in measures])
-    orphans = merged.where(F.col("_lines") > 0).select(
-        F.lit(None).cast(dim.schema[key].dataType).alias(key), *orphan_attributes, *[m.name for m in measures]
+    names = [c for c in dim.columns if c != key]
+    return (
+        per_entity.join(dim, F.col("_entity") == dim[key], "left")
+        .select(F.col("_entity").alias(key), *[F.when(orphan, o).otherwise(F.col(c)).alias(c) for c, o in zip(names, orphan_attributes)], *[m.name for m in measures])
+        .groupBy(key, *names)
+        .agg(*[_regroup_agg(m) for m in measures])
     )
-    return known.unionByName(orphans)
 
 
 def _customer_measures(fact: DataFrame, customers: DataFrame, as_of: Column, sales_measure: str) -> DataFrame:
