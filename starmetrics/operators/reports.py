@@ -6,11 +6,10 @@ is NULL or missing from the dimension therefore merge into one row with NULL
 attributes, and a dimension key loaded twice multiplies its lines.
 
 Plan shape: the fact side is filtered (``order_date IS NOT NULL`` reaches the
-Parquet scan) and pruned to the columns used, then aggregated per fact key
-before anything is joined (see ``entity_measures``), so only per-entity rows
-meet the dimension. The distinct counts use Spark's expand-and-pre-aggregate
-strategy, which shuffles on (key, distinct value) first, so one hot key (a
-product on a tenth of all lines) never lands whole in one task.
+Parquet scan), pruned to the columns used and read once. It is aggregated per
+fact key, and per fact key and distinct value, before anything is joined (see
+``entity_measures``), so one hot key (a product on a tenth of all lines) never
+lands whole in one task.
 """
 
 from __future__ import annotations
