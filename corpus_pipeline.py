@@ -43,7 +43,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents as pieces of sequences of 2048 tokens."""
+    """The documents' token ids as pieces of sequences of 2048 tokens."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 

@@ -97,8 +97,9 @@ def near_duplicate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents as pieces of sequences of 2048 tokens."""
-    return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    """Documents as pieces of sequences of 2048 tokens, with a checksum of each piece's ids."""
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def vector_search_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import zlib
+import tempfile
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from starmetrics.llm.byte_pairs import BATCH_BYTES, BytePairs
 from starmetrics.llm.words import in_parts
 
-PIECE_SCHEMA = (
-    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-)
+PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+# Last pieces that are read back and returned at once.
+REST_ROWS = 2000
 
 
 class OpenWindows:
@@ -76,11 +76,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_i
 
     Overlong documents first fill whole sequences; what remains of each goes
     by best-fit decreasing. Each partition of ``docs`` packs its own documents,
-    keeping only the lengths of their last pieces, so nothing is gathered in one
-    place; the numbers of its sequences start at its own number times 2^32.
+    so nothing is gathered in one place; the numbers of its sequences start at
+    its own number times 2^32. The ids of last pieces wait for their places in
+    a temporary file of the task, and only their lengths in memory.
     Returns one row per piece: doc_id, start (tokens of the document before it),
-    length, ids_crc32 (of the packed little-endian unsigned 32-bit ids),
-    doc_tokens (``end_id`` included), sequence_id and offset in the sequence.
+    length, ids (packed as little-endian unsigned 32-bit numbers), doc_tokens
+    (``end_id`` included), sequence_id and offset in the sequence.
 
     A NULL or empty text is its ``end_id`` alone. Repeated rows and rows without
     doc_id are packed like any other; an empty table gives no pieces. Columns
@@ -90,21 +91,29 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base, n_windows, rest = TaskContext.get().partitionId() << 32, 0, []
-        for batch in in_parts(batches, BATCH_BYTES):
-            whole = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), vocabulary.encode(batch.column("text"))):
-                ids = np.append(ids, end_id).astype("<u4")
-                for start in range(0, len(ids), size):
-                    piece = ids[start : start + size]
-                    row = doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)
-                    if len(piece) == size:
-                        whole.append((*row, base + n_windows, 0))
-                        n_windows += 1
-                    else:
-                        rest.append(row)
-            yield _pieces(whole)
-        places = best_fit_decreasing([row[2] for row in rest], size)
-        yield _pieces([(*row, base + n_windows + window, offset) for row, (window, offset) in zip(rest, places)])
+        with tempfile.TemporaryFile() as rest_ids:
+            for batch in in_parts(batches, BATCH_BYTES):
+                whole = []
+                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), vocabulary.encode(batch.column("text"))):
+                    ids = np.append(ids, end_id).astype("<u4")
+                    for start in range(0, len(ids), size):
+                        piece = ids[start : start + size]
+                        if len(piece) == size:
+                            whole.append((doc_id, start, size, piece.tobytes(), len(ids), base + n_windows, 0))
+                            n_windows += 1
+                        else:
+                            rest.append((doc_id, start, len(piece), len(ids)))
+                            rest_ids.write(piece.tobytes())
+                yield _pieces(whole)
+            places = best_fit_decreasing([row[2] for row in rest], size)
+            rest_ids.seek(0)
+            for i in range(0, len(rest), REST_ROWS):
+                yield _pieces(
+                    [
+                        (doc_id, start, length, rest_ids.read(4 * length), doc_tokens, base + n_windows + window, offset)
+                        for (doc_id, start, length, doc_tokens), (window, offset) in zip(rest[i : i + REST_ROWS], places[i : i + REST_ROWS])
+                    ]
+                )
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return docs.mapInArrow(run, PIECE_SCHEMA)
@@ -113,4 +122,4 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_i
 def _pieces(rows: list[tuple]) -> pa.RecordBatch:
     names = [field.split()[0] for field in PIECE_SCHEMA.split(", ")]
     columns = list(zip(*rows)) or [()] * len(names)
-    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if n == "ids" else pa.int64()) for n, c in zip(names, columns)], names)

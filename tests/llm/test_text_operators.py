@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import random
 import re
-import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -123,7 +122,12 @@ def test_packing_keeps_every_token_once(odd, empty):
         assert (sequence.offset == sequence.length.cumsum() - sequence.length).all()
     by_doc = pieces[pieces.doc_id == 7].sort_values("start")
     assert by_doc.length.sum() == by_doc.doc_tokens.iloc[0] and (by_doc.start == by_doc.length.cumsum() - by_doc.length).all()
-    assert pieces[pieces.doc_id == 0].ids_crc32.tolist() == [zlib.crc32(b"\1\0\0\0")]
+    assert pieces[pieces.doc_id == 0].ids.tolist() == [b"\1\0\0\0"]
+    tokenizer = Tokenizer.from_file(path)
+    for doc_id, text in enumerate(ODD):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4").tobytes()
+        own = pieces[pieces.doc_id == doc_id].sort_values("start").drop_duplicates("start")
+        assert b"".join(own.ids) == ids, doc_id
     assert packing.pack_documents(empty, path).count() == 0
 
 
