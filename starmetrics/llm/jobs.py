@@ -70,7 +70,13 @@ def sharding_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in random order in 40 shards whose row counts differ by one at most."""
     dealt = shards.shuffle_into_shards(read_table(spark, data_dir, "documents"), 40)
     return dealt.select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        F.col("doc_id").cast("long").alias("doc_id"),
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        F.crc32(F.coalesce(F.col("text"), F.lit(""))).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

@@ -16,8 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Rows that one task permutes in a target block; larger shards have several blocks.
-BLOCK_ROWS = 20_000_000
+# Rows, texts included, that one task permutes in a target block; larger shards have several blocks.
+BLOCK_ROWS = 1_000_000
 # Counts further from the most likely one than this many standard deviations are never drawn (chance below 1e-30).
 TAIL = 12
 
@@ -135,18 +135,21 @@ def communication_matrix(spark: SparkSession, sources: list[int], targets: list[
 def shuffle_into_shards(docs: DataFrame, shards: int = 40, seed: int = 17, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Give every document a shard and a slot in it, all orders being equally likely.
 
-    Returns doc_id, size (UTF-8 bytes of the text plus 16), text_crc32, shard
-    (from 0) and slot (from 0 without gaps). Shards differ by one row at most.
-    Only these few columns are shuffled, never the texts.
+    Returns the rows of ``docs`` with all their columns, and shard (from 0) and
+    slot (from 0 without gaps), which replace columns of these names. Shards
+    differ by one row at most.
 
-    A NULL text counts as empty. Repeated rows are dealt out like any other;
-    rows without doc_id too, though these all start from one source partition.
-    An empty table gives an empty result. Other columns are ignored.
+    Rows are told apart by all their columns, so NULL values do not matter and
+    repeated rows are dealt out like any other, though equal rows all start from
+    one source partition. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     n_sources = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    source = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), F.lit(n_sources)).cast("int").alias("source")
-    sizes = {r["source"]: r["count"] for r in docs.groupBy(source).count().collect()}
+    rows = docs.drop("shard", "slot").select(F.struct("*").alias("row"))
+    # Maps can be neither hashed nor compared; a digest of the row stands for it then.
+    content = F.sha2(F.to_json("row"), 256) if "map<" in rows.schema.simpleString() else F.col("row")
+    source = F.pmod(F.xxhash64(F.lit(seed), content), F.lit(n_sources)).cast("int").alias("source")
+    sizes = {r["source"]: r["count"] for r in rows.groupBy(source).count().collect()}
     total = sum(sizes.values())
     per_shard = [total * (i + 1) // shards - total * i // shards for i in range(shards)]
     blocks = max(1, -(-max(per_shard) // block_rows))
@@ -161,16 +164,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 40, seed: int = 17, block
         lambda acc: F.slice(acc, 2, len(targets)),
     )
     matrix = matrix.select("source", ends.alias("ends"))
-    rows = docs.select(
-        source,
-        F.col("doc_id").cast("long").alias("doc_id"),
-        (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
-        F.crc32(F.coalesce(F.col("text"), F.lit(""))).alias("text_crc32"),
-    )
-    own = ["doc_id", "size", "text_crc32"]
-    at_source = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed + 1), *own), *own)
-    at_target = Window.partitionBy("block").orderBy(F.xxhash64(F.lit(seed + 2), *own), *own)
-    rows = rows.withColumn("at", F.row_number().over(at_source) - 1).join(matrix, "source")
-    rows = rows.select(*own, F.size(F.filter("ends", lambda e: e <= F.col("at"))).alias("block"))
+    at_source = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed + 1), content), content)
+    at_target = Window.partitionBy("block").orderBy(F.xxhash64(F.lit(seed + 2), content), content)
+    rows = rows.select("row", source).withColumn("at", F.row_number().over(at_source) - 1).join(matrix, "source")
+    rows = rows.select("row", F.size(F.filter("ends", lambda e: e <= F.col("at"))).alias("block"))
     slot = _longs(begins)[F.col("block")] + F.row_number().over(at_target) - 1
-    return rows.select(*own, F.floor(F.col("block") / blocks).cast("int").alias("shard"), slot.alias("slot"))
+    return rows.select("row", F.floor(F.col("block") / blocks).cast("int").alias("shard"), slot.alias("slot")).select("row.*", "shard", "slot")

@@ -175,6 +175,16 @@ def test_shards_are_exact_and_repeatable(odd, empty, spark):
     assert shards.shuffle_into_shards(odd).count() == odd.count() and shards.shuffle_into_shards(empty).count() == 0
 
 
+def test_shards_hold_whole_rows(spark, odd):
+    docs = odd.withColumn("source", F.lit("web")).union(odd.withColumn("source", F.lit(None)))
+    dealt = shards.shuffle_into_shards(docs, 4)
+    assert dealt.columns == [*docs.columns, "shard", "slot"]
+    whole = dealt.select(docs.columns)
+    assert whole.exceptAll(docs).count() == 0 and docs.exceptAll(whole).count() == 0
+    tagged = docs.withColumn("tags", F.create_map("source", "score")).where("source is not null")
+    assert shards.shuffle_into_shards(tagged, 4).where("tags['web'] is not distinct from score").count() == tagged.count()
+
+
 def test_communication_matrix_has_the_given_sums(spark):
     sent = [r.sent for r in shards.communication_matrix(spark, [7, 0, 900, 30], [400, 500, 37], 1).orderBy("source").collect()]
     assert [sum(r) for r in sent] == [7, 0, 900, 30] and np.sum(sent, axis=0).tolist() == [400, 500, 37]
