@@ -47,9 +47,36 @@ def _counts(least: int, most: int) -> Callable[[Column], Column]:
     return lambda match: F.length(digits(match)).between(least, most)
 
 
+# Characters of an IBAN after its country and two check digits, by country.
+IBAN_REST = {
+    11: "NO",
+    12: "BE",
+    14: "DK FI FK FO GL NL SD",
+    15: "MK SI",
+    16: "AT BA EE KZ LT LU MN XK",
+    17: "CH HR LI LV",
+    18: "BG BH CR DE GB GE IE ME RS VA",
+    19: "AE GI IL IQ OM SO TL",
+    20: "AD CZ ES MD PK RO SA SE SK TN VG",
+    21: "AO CV GW LY MZ PT ST",
+    22: "DZ IR IS TR",
+    23: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    24: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    25: "BR EG PS QA UA",
+    26: "JO KW MU YE",
+    27: "MT SC",
+    28: "LC",
+    29: "RU",
+}
+_IBAN = "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n}}}" for n, countries in IBAN_REST.items())
+
+
 @dataclass(frozen=True)
 class Kind:
-    """One kind of personal data: what a text must hold, the pattern, its check, a first score and context words."""
+    """One kind of personal data: what a text must hold, the pattern, its check, a first score and context words.
+
+    Where matches may overlap, the pattern takes one character and looks ahead for the match, its first group.
+    """
 
     name: str
     needs: str
@@ -57,6 +84,7 @@ class Kind:
     valid: Callable[[Column], Column]
     score: float = LEAST_SCORE
     context: str = ""
+    overlap: bool = False
 
 
 # The kinds that are always reported when their check passes, in the order of equal starts.
@@ -71,15 +99,16 @@ KINDS = (
 MORE_KINDS = (
     Kind("card_number", "", r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])", lambda m: luhn(digits(m)), 0.6, "card|visa|credit|pay"),
     Kind("phone_number", "+", r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])", _counts(10, 15), 0.6, "call|phone|tel|mobile|fax"),
-    Kind("iban", "", r"(?<![A-Z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Z0-9])", mod_97, 0.8, "iban|account|bank"),
+    Kind("iban", "", rf"(?<![A-Z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({_IBAN})(?![A-Z0-9]))[A-Z]", mod_97, 0.8, "iban|account|bank", overlap=True),
     Kind("social_security", "-", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000$"), 0.3, "ssn|social|security|identity"),
 )
 
 
 def _spans(text: Column, kind: Kind, rank: int) -> Column:
     """All valid matches of one kind as an array of spans, in the order of the text."""
-    found, between = F.regexp_extract_all(text, F.lit(kind.pattern), 0), F.split(text, kind.pattern, -1)
-    lengths = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda b, m: F.struct(F.length(b).alias("b"), F.length(m).alias("m")))
+    found, between = F.regexp_extract_all(text, F.lit(kind.pattern), int(kind.overlap)), F.split(text, kind.pattern, -1)
+    taken = lambda m: F.lit(1) if kind.overlap else F.length(m)
+    lengths = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda b, m: F.struct(F.length(b).alias("b"), taken(m).alias("m")))
     places = F.aggregate(
         lengths,
         F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<bigint>").alias("starts")),

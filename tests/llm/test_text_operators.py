@@ -201,6 +201,14 @@ def test_personal_data(spark, odd, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    # Published sample numbers, in sentences made up for the test.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"
+    texts = [f"{german} Betrag", f"{german} BIC: X", f"an {german} 2024", f"{british} {german} EUR", f"FR12 NR {german} UND MEHR TEXT", f"{german}7"]
+    hidden = personal_data.redact_personal_data(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in hidden] == ["<IBAN> Betrag", "<IBAN> BIC: X", "an <IBAN> 2024", "<IBAN> <IBAN> EUR", "FR12 NR <IBAN> UND MEHR TEXT", texts[5]]
+
+
 def test_license_phrases_and_notices(spark, odd, empty):
     texts = ["CC BY cc-by, General Public  License", "x All rights reserved", "released under, the MIT license.", "released under the license", "Licensed under the fine Apache License, Version 2.0"]
     rows = license_scan.scan_licenses(table(spark, texts)).orderBy("doc_id").collect()
