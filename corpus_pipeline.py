@@ -27,13 +27,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group linked by 80 % of their five-word shingles: that with the smallest doc_id.
 
-    Of rows with one doc_id one stays. A row without doc_id stays unless another document has its shingles.
+    A document is a doc_id with its text, so a repeated or missing doc_id costs no other text. Of equal documents one
+    stays; texts without words are nobody's copies.
     """
-    groups = near_duplicate_components(docs, shingle_words=5, percent=80)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    alone = groups.where("doc_id is null and component_id is null").limit(1).select(F.col("doc_id"))
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.union(docs.where("doc_id is null").join(alone, F.lit(True), "left_semi")).select(*docs.columns)
+    keyed = docs.withColumn("document_key", F.xxhash64("doc_id", F.isnull("doc_id"), "text"))
+    groups = near_duplicate_components(keyed.select(F.col("document_key").alias("doc_id"), "text"), shingle_words=5, percent=80)
+    groups = groups.select(F.col("doc_id").alias("document_key"), "component_id")
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "document_key")
+    ids = keyed.select("document_key", "doc_id").distinct()
+    kept = groups.join(ids, "document_key").groupBy("component_id").agg(F.min(order).alias("first")).select("first.document_key")
+    return keyed.join(kept, "document_key", "left_semi").dropDuplicates(["document_key"]).select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -261,3 +261,13 @@ def test_pipeline_stages_keep_clean_documents(spark, scratch):
     kept = {r.doc_id: r for r in docs.collect()}
     assert set(kept) == groups and kept[9].text == "write to <EMAIL> today" and kept[9].n_chars == len(kept[9].text)
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == groups
+
+
+def test_pipeline_keeps_texts_with_repeated_or_missing_ids(spark, scratch):
+    import corpus_pipeline
+
+    # Made up for the test.
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
+    rows = [(7, one), (7, two), (7, two), (8, one + " more"), (None, three), (None, three), (None, four), (None, two), (9, ""), (10, "")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(7, one), (7, two), (None, three), (None, four), (9, ""), (10, "")]))
