@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from starmetrics.llm import (
     byte_pairs,
+    fewest_sequences,
     fingerprints,
     license_scan,
     near_duplicates,
     nearest_vectors,
     packing,
+    periodic_runs,
     personal_data,
     shards,
     toxicity,
@@ -124,3 +126,25 @@ def fingerprint_job(spark: SparkSession, data_dir: str) -> DataFrame:
     found = fingerprints.fingerprint_documents(read_table(spark, data_dir, "documents"))
     digest = F.sha2("edited_text", 256).alias("edited_sha256")
     return found.select("doc_id", "n_chars", digest, "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def fewest_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed together into as few sequences of 2048 tokens as possible."""
+    pieces = fewest_sequences.pack_into_fewest(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its number of runs, the one that repeats its period most often, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.collapse_periodic_runs(docs)
+    # Unequal quotients of such whole numbers are unequal as doubles too.
+    order = F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("order"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length")))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("most", F.array_min(order)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(F.col(f"most.{c}").alias(c) for c in ("start", "length", "period")),
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
