@@ -12,6 +12,7 @@ DIM_CUSTOMERS = "dim_customers"
 DIM_PRODUCTS = "dim_products"
 CSV_LANDING = "csv_landing"
 DASHBOARD_FILTERS = "dashboard_filters"
+RESELLER_SALES = "reseller_sales"
 
 FACT_SALES_SCHEMA = T.StructType(
     [

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["fact_sales", "dim_customers", "dim_products", "csv_landing", "dashboard_filters"]
+TABLES = ["fact_sales", "dim_customers", "dim_products", "csv_landing", "dashboard_filters", "reseller_sales"]
 
 
 def duckdb_result(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
