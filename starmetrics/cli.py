@@ -20,10 +20,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmetrics.plans import analysis_jobs, dashboard_jobs, insight_jobs, learn_jobs, load_jobs, quality_jobs, snapshot_jobs
+from starmetrics.plans import analysis_jobs, dashboard_jobs, insight_jobs, learn_jobs, load_jobs, quality_jobs, repair_jobs, snapshot_jobs, timeline_jobs
 from starmetrics.session import build_session
 
-JOB_MODULES = [analysis_jobs, dashboard_jobs, quality_jobs, load_jobs, snapshot_jobs, learn_jobs, insight_jobs]
+JOB_MODULES = [analysis_jobs, dashboard_jobs, quality_jobs, load_jobs, snapshot_jobs, learn_jobs, insight_jobs, repair_jobs, timeline_jobs]
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -38,10 +38,10 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def describe(name: str) -> str:
     """First docstring line of the job, or of the operator of the same name behind it."""
-    from starmetrics.operators import approx, comparison, explore, insights, learn, quality, reports, segments, trends
+    from starmetrics.operators import approx, comparison, explore, insights, learn, quality, reports, segments, timelines, trends
 
     fn = available_jobs()[name]
-    for module in (trends, comparison, segments, reports, explore, quality, approx, learn, insights):
+    for module in (trends, comparison, segments, reports, explore, quality, approx, learn, insights, timelines):
         op = getattr(module, name, None)
         if callable(op) and op.__doc__:
             return op.__doc__.strip().splitlines()[0]

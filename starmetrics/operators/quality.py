@@ -201,3 +201,25 @@ def reconcile_report_totals(
         & (F.col("product_report_sales") == F.col("dated_sales"))
     )
     return out.withColumn("balanced", balanced)
+
+
+def changed_lines(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Distinct whole lines that occur a different number of times in two loads, with ``old_copies`` and ``new_copies``.
+
+    NULLs count as equal and the order of rows doesn't matter. Both loads are
+    first reduced to a row count and a checksum per order month (undated lines
+    are one month). Only lines of months that differ are shuffled and compared.
+    """
+    columns = [f.name for f in FACT_SALES_SCHEMA.fields]
+    both = old.select(*columns, F.lit(1).alias("old_copies"), F.lit(0).alias("new_copies")).unionByName(
+        new.select(*columns, F.lit(0).alias("old_copies"), F.lit(1).alias("new_copies"))
+    )
+    both = both.withColumn("month", F.trunc("order_date", "month"))
+    sign = F.col("new_copies") - F.col("old_copies")
+    # The hash skips NULLs, so it also needs to know where they are.
+    checksum = F.xxhash64(*columns, *[F.isnull(c) for c in columns]).cast("decimal(38,0)")
+    months = both.groupBy("month").agg(F.sum(sign).alias("rows"), F.sum(checksum * sign).alias("checksum")).where("rows != 0 or checksum != 0")
+    months = months.select(F.col("month").alias("changed_month"))
+    compared = both.join(months, F.col("month").eqNullSafe(F.col("changed_month")), "left_semi")
+    counts = compared.groupBy(*columns).agg(*[F.sum(c).cast("long").alias(c) for c in ("old_copies", "new_copies")])
+    return counts.where("old_copies != new_copies")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmetrics.operators import approx, quality, reports
+from starmetrics.operators import approx, quality, reports, summaries
 from starmetrics.plans.analysis_jobs import (
     CUSTOMER_REPORT_SQL,
     PRODUCT_REPORT_SQL,
     REPORT_AS_OF,
     RUNNING_SALES_MONTHLY_SQL,
 )
+from starmetrics.session import new_work_folder
 from starmetrics.sources.tables import read_star
 
 
@@ -47,6 +48,12 @@ def approx_distinct_customers_by_month_job(spark: SparkSession, data_dir: str) -
     return approx.approx_distinct_customers_by_month(read_star(spark, data_dir).fact)
 
 
+def active_customers_any_span_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers of the 7, 28, 91 and 364 days up to each selling day, from stored daily sketches."""
+    daily = summaries.write_daily_customers(read_star(spark, data_dir).fact, new_work_folder(spark, "daily-customers"))
+    return summaries.active_customers(daily, [7, 28, 91, 364])
+
+
 def approx_line_amount_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     s = read_star(spark, data_dir)
     return approx.approx_line_amount_quantiles(s.fact, s.products)

@@ -20,6 +20,10 @@ WRITING = {
     "read_dim_products_csv",
     "monthly_sales_forecast",
     "customer_value_clusters",
+    "repurchase_prediction",
+    "product_recommendations",
+    "repair_dimensions",
+    "active_customers_any_span",
 }
 JOBS = {name: fn for name, fn in available_jobs().items() if name not in WRITING}
 
