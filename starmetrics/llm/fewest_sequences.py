@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmetrics.llm.byte_pairs import BATCH_BYTES, BytePairs
+from starmetrics.llm.word_memory import RememberingBytePairs
 from starmetrics.llm.words import in_parts
 from starmetrics.session import new_work_folder
 
@@ -102,11 +102,11 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, size: int, end_id: int)
     Besides, ``part`` is the task that made a piece and ``nth`` the piece's
     number among those of its length there.
     """
-    vocabulary = BytePairs(tokenizer_file)
+    vocabulary = RememberingBytePairs(tokenizer_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), [0] * (size + 1)
-        for batch in in_parts(batches, BATCH_BYTES):
+        for batch in in_parts(batches):
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), vocabulary.encode(batch.column("text"))):
                 ids = np.append(ids, end_id).astype("<u4")
@@ -153,7 +153,7 @@ def pack_into_fewest(docs: DataFrame, tokenizer_file: str, size: int = 2048, end
     rules = rules.groupBy("length").agg(F.sort_array(F.collect_list(F.struct("first", "sequence", "each", "offset"))).alias("rules"))
     # The pieces of a length are numbered through, part by part.
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
-    placed = rest.join(counts.select("length", "part", before.alias("before")), ["length", "part"]).join(F.broadcast(rules), "length")
+    placed = rest.join(counts.select("length", "part", before.alias("before")).hint("shuffle_hash"), ["length", "part"]).join(F.broadcast(rules), "length")
     number = F.col("before") + F.col("nth")
     placed = placed.withColumn("number", number).withColumn("rule", F.element_at(F.filter("rules", lambda r: r["first"] <= F.col("number")), -1))
     among = F.col("number") - F.col("rule.first")

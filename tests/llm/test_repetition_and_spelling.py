@@ -9,11 +9,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starmetrics.llm import fewest_sequences, jobs, periodic_runs, spelling
+from starmetrics.llm import fewest_sequences, jobs, periodic_runs, spelling, word_memory
 
 # The columns that the operators make on their way, as columns of the input.
 DOC = "doc_id long, text string, piece string, length string, runs int, word string, id int, n int"
@@ -169,3 +170,12 @@ def test_spelling_variants(spark, odd, empty):
     assert found == {a: (form.get(a), root(a), n, len(near[a]), counts.get(form.get(a))) for a, n in counts.items()}
     assert [r.word for r in spelling.group_spellings(odd).collect()] == ["again"]
     assert spelling.group_spellings(empty).count() == 0
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_remembered_words_give_the_same_ids(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    own, tokenizer = word_memory.RememberingBytePairs(path), Tokenizer.from_file(path)
+    texts = [t or "" for t in ODD if len(t or "") < 100] + ["aaaaaaa aaaa", "ΑΣ ΣΑΣ. İ", "  x  y　z\x1c", "a\r\n\r\nb  ", "(x) 'tis, we'll!", "one two one"]
+    for column in (texts[:5], texts, texts[::-1], ["a <|endoftext|>", "one"]):
+        assert [x.tolist() for x in own.encode(pa.array(column))] == [tokenizer.encode(t, add_special_tokens=False).ids for t in column]
