@@ -112,8 +112,33 @@ def _regroup_agg(m: Measure, col: Column | None = None) -> Column:
     return F.max(col).alias(m.name)
 
 
+def _value_columns(measures: list[Measure]) -> list[str]:
+    return [f"_value{i}" for i in range(sum(m.kind == "distinct" for m in measures))]
+
+
+def line_measures(lines: DataFrame, key: str, measures: list[Measure]) -> DataFrame:
+    """Lines summed up per fact key, and per fact key and value of each ``distinct`` measure.
+
+    One read of the lines gives both, as grouping sets; a hot key is split by
+    its values. The rows need no dimension and can be stored: see
+    ``merge_line_measures``.
+    """
+    values = _value_columns(measures)
+    distinct = [m for m in measures if m.kind == "distinct"]
+    return (
+        lines.withColumns({v: m.expr for v, m in zip(values, distinct)})
+        .groupingSets([[F.col(key)], *([F.col(key), F.col(v)] for v in values)], key, *values)
+        .agg(F.grouping_id().alias("_set"), *[_line_agg(m) for m in measures if m.kind != "distinct"])
+    )
+
+
+def merge_line_measures(stored: DataFrame, key: str, measures: list[Measure]) -> DataFrame:
+    """The line measures of several sets of lines as those of all their lines."""
+    return stored.groupBy(key, *_value_columns(measures), "_set").agg(*[_regroup_agg(m) for m in measures if m.kind != "distinct"])
+
+
 def entity_measures(
-    lines: DataFrame,
+    fine: DataFrame,
     key: str,
     dimension: DataFrame,
     attributes: list[Column],
@@ -125,27 +150,20 @@ def entity_measures(
     Equivalent to joining every line to every dimension row with an equal key
     and grouping by the dimension's key and attributes, with all unmatched
     lines (NULL or missing key) merged into one group whose attributes are
-    ``orphan_attributes``. The lines are read once:
+    ``orphan_attributes``. ``fine`` are the ``line_measures`` of the lines:
 
-    1. aggregate them per fact key, and per fact key and value of each
-       ``distinct`` measure (grouping sets, so a hot key is split by its values);
-    2. mark the keys that the dimension has. Values of a known key are distinct
+    1. mark the keys that the dimension has. Values of a known key are distinct
        by now and are only counted; those of all other keys still meet once
        more, because two unknown keys may share a value;
-    3. join the per-entity rows to the dimension's rows and regroup by the
+    2. join the per-entity rows to the dimension's rows and regroup by the
        dimension attributes.
     """
     distinct = [m for m in measures if m.kind == "distinct"]
     others = [m for m in measures if m.kind != "distinct"]
-    values = [f"_value{i}" for i in range(len(distinct))]
+    values = _value_columns(measures)
     # grouping_id() has a bit for each column that a set leaves out, the last column's being 1.
     no_value = 2 ** len(values) - 1
     only = {v: no_value - 2 ** (len(values) - 1 - i) for i, v in enumerate(values)}
-    fine = (
-        lines.withColumns({v: m.expr for v, m in zip(values, distinct)})
-        .groupingSets([[F.col(key)], *([F.col(key), F.col(v)] for v in values)], key, *values)
-        .agg(F.grouping_id().alias("_set"), *[_line_agg(m) for m in others])
-    )
     known_keys = dimension.where(F.col(key).isNotNull()).select(F.col(key).alias("_entity")).distinct()
     orphan = F.col("_entity").isNull()
     merged = (
@@ -169,9 +187,29 @@ def entity_measures(
     )
 
 
-def _customer_measures(fact: DataFrame, customers: DataFrame, as_of: Column, sales_measure: str) -> DataFrame:
-    """Per (key, number, name, age): orders, sales of ``sales_measure``, products, first and last order."""
-    dated = fact.where(F.col("order_date").isNotNull())
+def customer_measures(sales_measure: str = "sales_amount") -> list[Measure]:
+    """What a customer's lines are summed up to."""
+    return [
+        Measure("total_orders", "distinct", F.col("order_number")),
+        Measure("total_sales", "sum", F.col(sales_measure)),
+        Measure("total_quantity", "sum", F.col("quantity")),
+        Measure("total_products", "distinct", F.col("product_key")),
+        Measure("first_order_date", "min", F.col("order_date")),
+        Measure("last_order_date", "max", F.col("order_date")),
+    ]
+
+
+def _dated(fact: DataFrame) -> DataFrame:
+    return fact.where(F.col("order_date").isNotNull())
+
+
+def customer_line_measures(fact: DataFrame, sales_measure: str = "sales_amount", columns: list[str] | None = None) -> DataFrame:
+    """The line measures that a customer report, or some columns of one, is made of."""
+    return line_measures(_dated(fact), "customer_key", _needed(customer_measures(sales_measure), columns))
+
+
+def _per_customer(fine: DataFrame, customers: DataFrame, as_of: Column, columns: list[str] | None = None) -> DataFrame:
+    """Per (key, number, name, age): orders, sales, products, first and last order."""
     attributes = [
         F.col("customer_number"),
         concat_null_empty("first_name", F.lit(" "), "last_name").alias("customer_name"),
@@ -183,15 +221,8 @@ def _customer_measures(fact: DataFrame, customers: DataFrame, as_of: Column, sal
         F.lit(" ").alias("customer_name"),
         F.lit(None).cast("int").alias("age"),
     ]
-    measures = [
-        Measure("total_orders", "distinct", F.col("order_number")),
-        Measure("total_sales", "sum", F.col(sales_measure)),
-        Measure("total_quantity", "sum", F.col("quantity")),
-        Measure("total_products", "distinct", F.col("product_key")),
-        Measure("first_order_date", "min", F.col("order_date")),
-        Measure("last_order_date", "max", F.col("order_date")),
-    ]
-    return entity_measures(dated, "customer_key", customers, attributes, orphan_attributes, measures)
+    measures = customer_measures()
+    return _filled(entity_measures(fine, "customer_key", customers, attributes, orphan_attributes, _needed(measures, columns)), measures)
 
 
 def customer_activity(fact: DataFrame, customers: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
@@ -200,7 +231,7 @@ def customer_activity(fact: DataFrame, customers: DataFrame, as_of: dt.date | st
     Here ``total_sales`` deliberately counts **units** (the sum of quantity),
     not money; ``customer_report`` is the money view.
     """
-    m = _customer_measures(fact, customers, as_of_column(as_of), "quantity")
+    m = _per_customer(customer_line_measures(fact, "quantity"), customers, as_of_column(as_of))
     return m.select(
         "customer_key",
         "customer_number",
@@ -237,6 +268,24 @@ def customer_activity_segments(
     )
 
 
+# Distinct counts cost the most; these report columns need them.
+COUNTED_IN = {
+    "total_orders": {"total_orders", "avg_order_value", "avg_order_revenue"},
+    "total_products": {"total_products"},
+    "total_customers": {"total_customers"},
+}
+
+
+def _needed(measures: list[Measure], columns: list[str] | None) -> list[Measure]:
+    """The measures that the given report columns need; all by default."""
+    return [m for m in measures if columns is None or m.kind != "distinct" or COUNTED_IN[m.name] & set(columns)]
+
+
+def _filled(per_entity: DataFrame, measures: list[Measure]) -> DataFrame:
+    """Measures that were left out, as NULL."""
+    return per_entity.withColumns({m.name: F.lit(None).cast("long") for m in measures if m.name not in per_entity.columns})
+
+
 def finish_customer_report(measures: DataFrame, as_of: Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Derive the fifteen report columns from per-customer measures.
 
@@ -278,27 +327,32 @@ def customer_report(
     customers: DataFrame,
     as_of: dt.date | str | None = None,
     rules: Rules = DEFAULT_RULES,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Fifteen-column customer profile as of ``as_of`` (today if ``None``).
 
     One row per (dimension customer_key, customer_number, customer_name, age).
     Age, recency and life span count calendar boundaries; the averages use
-    truncating integer division.
+    truncating integer division. With ``columns``, only these are computed.
     """
+    return customer_report_from_measures(customer_line_measures(fact, columns=columns), customers, as_of, rules, columns)
+
+
+def customer_report_from_measures(
+    fine: DataFrame, customers: DataFrame, as_of: dt.date | str | None = None, rules: Rules = DEFAULT_RULES, columns: list[str] | None = None
+) -> DataFrame:
+    """The customer report of lines that were summed up before (``customer_line_measures``)."""
     as_of_col = as_of_column(as_of)
-    m = _customer_measures(fact, customers, as_of_col, "sales_amount")
-    return finish_customer_report(m, as_of_col, rules)
+    return finish_customer_report(_per_customer(fine, customers, as_of_col, columns), as_of_col, rules).select(columns or "*")
 
 
 PRODUCT_KEYS = ["product_key", "product_name", "category", "subcategory", "cost"]
 
 
-def _product_measures(fact: DataFrame, products: DataFrame) -> DataFrame:
-    dated = fact.where(F.col("order_date").isNotNull())
+def product_measures() -> list[Measure]:
+    """What a product's lines are summed up to."""
     unit_price = safe_ratio("sales_amount", "quantity")
-    attributes = [F.col(c) for c in PRODUCT_KEYS[1:]]
-    orphan_attributes = [F.lit(None).cast(products.schema[c].dataType).alias(c) for c in PRODUCT_KEYS[1:]]
-    measures = [
+    return [
         Measure("total_orders", "distinct", F.col("order_number")),
         Measure("total_sales", "sum", F.col("sales_amount")),
         Measure("total_quantity", "sum", F.col("quantity")),
@@ -308,7 +362,11 @@ def _product_measures(fact: DataFrame, products: DataFrame) -> DataFrame:
         Measure("first_sale_date", "min", F.col("order_date")),
         Measure("last_sale_date", "max", F.col("order_date")),
     ]
-    return entity_measures(dated, "product_key", products, attributes, orphan_attributes, measures)
+
+
+def product_line_measures(fact: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The line measures that a product report, or some columns of one, is made of."""
+    return line_measures(_dated(fact), "product_key", _needed(product_measures(), columns))
 
 
 def finish_product_report(measures: DataFrame, as_of: Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -345,12 +403,24 @@ def product_report(
     products: DataFrame,
     as_of: dt.date | str | None = None,
     rules: Rules = DEFAULT_RULES,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Sixteen-column product profile as of ``as_of`` (today if ``None``).
 
     One row per (dimension product_key, product_name, category, subcategory,
     cost). ``avg_selling_price`` is the plain mean of each line's
     amount / quantity over lines with a non-zero quantity, to one decimal.
+    With ``columns``, only these are computed.
     """
-    as_of_col = as_of_column(as_of)
-    return finish_product_report(_product_measures(fact, products), as_of_col, rules)
+    return product_report_from_measures(product_line_measures(fact, columns), products, as_of, rules, columns)
+
+
+def product_report_from_measures(
+    fine: DataFrame, products: DataFrame, as_of: dt.date | str | None = None, rules: Rules = DEFAULT_RULES, columns: list[str] | None = None
+) -> DataFrame:
+    """The product report of lines that were summed up before (``product_line_measures``)."""
+    attributes = [F.col(c) for c in PRODUCT_KEYS[1:]]
+    orphan_attributes = [F.lit(None).cast(products.schema[c].dataType).alias(c) for c in PRODUCT_KEYS[1:]]
+    measures = product_measures()
+    per_product = entity_measures(fine, "product_key", products, attributes, orphan_attributes, _needed(measures, columns))
+    return finish_product_report(_filled(per_product, measures), as_of_column(as_of), rules).select(columns or "*")

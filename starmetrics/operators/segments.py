@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmetrics.functions.columns import first_of_month, months_between_boundaries
 from starmetrics.functions.rules import DEFAULT_RULES, Rules
-from starmetrics.operators.reports import Measure, entity_measures
+from starmetrics.operators.reports import Measure, entity_measures, line_measures
 from starmetrics.operators.trends import dated_lines
 
 
@@ -47,7 +47,7 @@ def customer_spending(fact: DataFrame, customers: DataFrame) -> DataFrame:
         Measure("first_order", "min", F.col("order_date")),
         Measure("last_order", "max", F.col("order_date")),
     ]
-    return entity_measures(fact, "customer_key", customers, [], [], measures).withColumn(
+    return entity_measures(line_measures(fact, "customer_key", measures), "customer_key", customers, [], [], measures).withColumn(
         "life_span", months_between_boundaries("first_order", "last_order")
     )
 

@@ -24,14 +24,19 @@ DEFAULT_PRODUCT_SEGMENTS = ["High-Performer", "Mid-Range"]
 DEFAULT_OPTION_CATEGORIES = ["Cycles", "Gear"]
 
 
-def _customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+# Report columns that the figures and charts of each page are made of.
+CUSTOMER_CHART_COLUMNS = ["customer_segment", "age_group", "avg_order_value", "avg_monthly_spend"]
+PRODUCT_CHART_COLUMNS = ["category", "subcategory", "product_segment", "total_sales", "avg_monthly_revenue"]
+
+
+def _customer_report(spark: SparkSession, data_dir: str, columns: list[str] | None = CUSTOMER_CHART_COLUMNS) -> DataFrame:
     s = read_star(spark, data_dir)
-    return reports.customer_report(s.fact, s.customers, REPORT_AS_OF)
+    return reports.customer_report(s.fact, s.customers, REPORT_AS_OF, columns=columns)
 
 
-def _product_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def _product_report(spark: SparkSession, data_dir: str, columns: list[str] | None = PRODUCT_CHART_COLUMNS) -> DataFrame:
     s = read_star(spark, data_dir)
-    return reports.product_report(s.fact, s.products, REPORT_AS_OF)
+    return reports.product_report(s.fact, s.products, REPORT_AS_OF, columns=columns)
 
 
 def age_group_options_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +52,12 @@ def subcategory_options_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.filter_customers(_customer_report(spark, data_dir), DEFAULT_CUSTOMER_SEGMENTS, DEFAULT_AGE_GROUPS)
+    return explore.filter_customers(_customer_report(spark, data_dir, None), DEFAULT_CUSTOMER_SEGMENTS, DEFAULT_AGE_GROUPS)
 
 
 def filter_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.filter_products(
-        _product_report(spark, data_dir), DEFAULT_CATEGORIES, DEFAULT_SUBCATEGORIES, DEFAULT_PRODUCT_SEGMENTS
+        _product_report(spark, data_dir, None), DEFAULT_CATEGORIES, DEFAULT_SUBCATEGORIES, DEFAULT_PRODUCT_SEGMENTS
     )
 
 
@@ -103,11 +108,11 @@ def subcategory_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customers_by_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.top_customers_by_sales(_customer_report(spark, data_dir), k=100)
+    return explore.top_customers_by_sales(_customer_report(spark, data_dir, None), k=100)
 
 
 def segment_sales_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.segment_sales_share(_customer_report(spark, data_dir))
+    return explore.segment_sales_share(_customer_report(spark, data_dir, ["customer_key", "customer_segment", "total_sales"]))
 
 
 def customer_kpis_per_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
