@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN = "struct<start:bigint,rank:int,end:bigint,kind:string,score:double>"
+# Matches whose places are totalled at once.
+BLOCK = 256
 # Characters before a span that are searched for context words.
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
@@ -91,7 +93,7 @@ class Kind:
 KINDS = (
     Kind("email", "@", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda m: F.lit(True), 0.7, "mail|contact|write"),
     Kind("ip", ".", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _address_parts, 0.6, "address|host|server|login"),
-    Kind("card", "", r"[0-9](?:[ -]?[0-9])++", lambda m: _counts(14, 19)(m) & luhn(digits(m)), 0.7, "card|visa|credit|pay"),
+    Kind("card", "", r"[0-9](?:[ -]?[0-9]){13,}+", lambda m: _counts(14, 19)(m) & luhn(digits(m)), 0.7, "card|visa|credit|pay"),
     Kind("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", _counts(10, 15), 0.6, "call|phone|tel|mobile|fax"),
 )
 # Found besides: numbers that stand right next to others, so that the patterns above take both as one, and
@@ -104,16 +106,36 @@ MORE_KINDS = (
 )
 
 
+def _starts(between: Column, taken: Column) -> Column:
+    """Where each match starts: ``between`` has the text before each, ``taken`` the length of each.
+
+    A running total that appends to an array copies it every time. So totals
+    run within blocks, and then over the blocks.
+    """
+    steps = F.zip_with(between, taken, lambda b, n: F.struct(F.length(b).cast("long").alias("gap"), n.cast("long").alias("n")))
+    none = F.array().cast("array<bigint>")
+
+    def run(steps: Column) -> Column:  # the starts, counted from the block's own, and its length
+        add = lambda acc, s: F.struct((acc["at"] + s["gap"] + s["n"]).alias("at"), F.concat(acc["starts"], F.array(acc["at"] + s["gap"])).alias("starts"))
+        return F.aggregate(steps, F.struct(F.lit(0).cast("long").alias("at"), none.alias("starts")), add)
+
+    def blocks(steps: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor(F.size(steps) / BLOCK).cast("int")), lambda i: run(F.slice(steps, i * BLOCK + 1, BLOCK)))
+
+    def join(parts: Column) -> Column:
+        add = lambda acc, p: F.struct((acc["at"] + p["at"]).alias("at"), F.concat(acc["offsets"], F.array(acc["at"])).alias("offsets"))
+        offsets = F.aggregate(parts, F.struct(F.lit(0).cast("long").alias("at"), none.alias("offsets")), add)["offsets"]
+        return F.flatten(F.zip_with(parts, offsets, lambda p, offset: F.transform(p["starts"], lambda start: start + offset)))
+
+    once = lambda value, function: F.transform(F.array(value), function)[0]  # a lambda's variable is computed once
+    return once(once(steps, blocks), join)
+
+
 def _spans(text: Column, kind: Kind, rank: int) -> Column:
     """All valid matches of one kind as an array of spans, in the order of the text."""
     found, between = F.regexp_extract_all(text, F.lit(kind.pattern), int(kind.overlap)), F.split(text, kind.pattern, -1)
     taken = lambda m: F.lit(1) if kind.overlap else F.length(m)
-    lengths = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda b, m: F.struct(F.length(b).alias("b"), taken(m).alias("m")))
-    places = F.aggregate(
-        lengths,
-        F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<bigint>").alias("starts")),
-        lambda acc, n: F.struct((acc["at"] + n["b"] + n["m"]).alias("at"), F.concat(acc["starts"], F.array(acc["at"] + n["b"])).alias("starts")),
-    )["starts"]
+    starts = _starts(F.slice(between, 1, F.size(found)), F.transform(found, taken))
 
     def span(match: Column, start: Column) -> Column:
         score = F.lit(kind.score)
@@ -124,7 +146,7 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
         ok = F.when(kind.valid(match), score).otherwise(0.0)
         return F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(match)).alias("end"), F.lit(kind.name).alias("kind"), ok.alias("score"))
 
-    spans = F.filter(F.zip_with(found, places, span), lambda s: s["score"] >= LEAST_SCORE).cast(f"array<{SPAN}>")
+    spans = F.filter(F.zip_with(found, starts, span), lambda s: s["score"] >= LEAST_SCORE).cast(f"array<{SPAN}>")
     able = text.contains(kind.needs) if kind.needs else F.lit(True)
     if kind.name != "email":
         able = F.col("has_digit") & able
@@ -141,15 +163,16 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     A NULL or empty text has no spans. Rows are handled one by one, so repeated
     rows, NULL ids and other columns do not matter; columns of ``docs`` named
-    base_spans, spans or has_digit are replaced.
+    base_spans or spans are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.withColumn("has_digit", text.rlike("[0-9]"))
-    base = F.concat(*(_spans(text, k, i) for i, k in enumerate(KINDS)))
-    more = F.concat(*(_spans(text, k, i + len(KINDS)) for i, k in enumerate(MORE_KINDS)))
+    found = docs.select(F.struct("*").alias("row"), text.alias("text"), text.rlike("[0-9]").alias("has_digit"))
+    base = F.concat(*(_spans(F.col("text"), k, i) for i, k in enumerate(KINDS)))
+    more = F.concat(*(_spans(F.col("text"), k, i + len(KINDS)) for i, k in enumerate(MORE_KINDS)))
     found = found.withColumn("base_spans", F.sort_array(base)).withColumn("spans", more)
     new = F.filter("spans", lambda s: ~F.exists("base_spans", lambda b: (b["start"] <= s["start"]) & (b["end"] >= s["end"])))
-    return found.withColumn("spans", F.sort_array(F.concat("base_spans", new))).drop("has_digit")
+    others = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("base_spans", "spans")]
+    return found.select(*others, "base_spans", F.sort_array(F.concat("base_spans", new)).alias("spans"))
 
 
 def span_list(spans: Column) -> Column:
@@ -171,5 +194,6 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
     masked = F.aggregate("spans", start, cover, lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substr("text", (acc["at"] + 1).cast("int"))))
-    found = find_personal_data(docs)
-    return found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))).select(*docs.columns)
+    found = find_personal_data(docs.select(F.struct("*").alias("row"), "text"))
+    hidden = F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))
+    return found.select(*[(hidden if c == "text" else F.col("row").getField(c)).alias(c) for c in docs.columns])

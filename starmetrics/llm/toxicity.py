@@ -1,11 +1,12 @@
 """Toxicity scores from weak supervision.
 
-Many weak voters look at a bounded sample of labelled documents: word lists,
-stems that labelled documents suggest, writing patterns, and the annotators. A
-generative label model estimates how often each voter fires on toxic and on
-clean documents, discounts voters that repeat each other, and gives each
-document a probability of being toxic. A linear classifier trained on these
-probabilities then scores any text by its words and their beginnings.
+Many weak voters look at a bounded sample of documents: word lists, stems and
+writing patterns. The annotators' labels choose the voters and say how reliable
+each is at first. A generative label model then looks at the votes alone: it
+estimates how often each voter fires on toxic and on clean documents, discounts
+voters that repeat each other, and gives each document a probability of being
+toxic. A linear classifier trained on these probabilities, not on the labels,
+then scores any text by its words and their beginnings.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ ONCE_MORE = np.uint64(1)
 MOST_VOTERS = 96
 # Correlation, given toxicity, from which voters count as repeating each other.
 REPEATS = 0.5
-# Share of the annotators' labels that is right at least.
-LABEL_TRUST = 0.99
+# Documents of each kind that a voter's first rates count for in every round. Without them, the voters of the most
+# frequent language would soon define alone what is toxic.
+PRIOR_VOTES = 1000
 MOST_FEATURES = 2_000
 LEAST_DOCUMENTS = 3
 PATTERNS = 3
@@ -93,31 +95,33 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def label_probabilities(votes: np.ndarray, labels: np.ndarray, rounds: int = 25) -> np.ndarray:
+def label_probabilities(votes: np.ndarray, toxic: np.ndarray, clean: np.ndarray, share: float, silent: float, rounds: int = 25) -> np.ndarray:
     """The probability that each document is toxic, by a generative model of ``votes`` (documents by voters, 1 or 0).
 
-    A voter that does not fire abstains: an English word list says nothing about
-    a German text. The annotators' labels are one more voter, which never
-    abstains and whose errors are estimated too, up to a limit.
+    The model knows no document's label. It starts from how often each voter
+    fires on ``toxic`` and on ``clean`` documents, and estimates these rates
+    anew from what the voters say together. A voter that does not fire
+    abstains: an English word list says nothing about a German text.
+    ``share`` is that of toxic documents among all, ``silent`` that among those
+    without any vote.
     Voters that repeat each other, beyond what toxicity explains, share their
     weight.
     """
-    votes = np.column_stack((votes, labels)).astype(float)
-    belief = np.where(labels == 1, 0.9, 0.1)
+    votes, weight = votes.astype(float), np.ones(len(toxic))
+    first = np.where(votes.any(axis=1), share, silent)
+    first_toxic, first_clean = PRIOR_VOTES * toxic, PRIOR_VOTES * clean
     for _ in range(rounds):
-        mass = np.array([belief.sum(), (1 - belief).sum()])
-        toxic = (votes.T @ belief + 0.1) / (mass[0] + 1)
-        clean = (votes.T @ (1 - belief) + 0.1) / (mass[1] + 1)
-        toxic[-1], clean[-1] = max(toxic[-1], LABEL_TRUST), min(clean[-1], 1 - LABEL_TRUST)
+        odds = np.log(first / (1 - first)) + votes @ (weight * np.log(toxic / clean))
+        belief = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        mass = belief.sum()
+        toxic = (votes.T @ belief + first_toxic) / (mass + PRIOR_VOTES)
+        clean = (votes.T @ (1 - belief) + first_clean) / (len(votes) - mass + PRIOR_VOTES)
         rest = votes - np.outer(belief, toxic) - np.outer(1 - belief, clean)
         spread = np.sqrt((rest**2).mean(axis=0)) + 1e-9
         together = (rest.T @ rest) / len(votes) / np.outer(spread, spread)
         together[together < REPEATS] = 0
         np.fill_diagonal(together, 0)
         weight = 1 / (1 + together.sum(axis=1))
-        odds = np.log((mass[0] + 1) / (mass[1] + 1)) + votes @ (weight * np.log(toxic / clean))
-        odds += (1 - votes[:, -1]) * np.log((1 - toxic[-1]) / (1 - clean[-1]))
-        belief = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return belief
 
 
@@ -181,7 +185,11 @@ def _model_from(found: list[np.ndarray], patterns: np.ndarray, labels: np.ndarra
 
     unusual = patterns > np.quantile(patterns, 0.9, axis=0)
     votes = np.column_stack((x[:, _telling(x, labels, share_toxic[usable] > 8 * share_clean[usable])], listed, unusual))
-    return ToxicityModel(names[usable], *_train(x, label_probabilities(votes, labels)))
+    # Labels only choose and calibrate the voters.
+    rates = [(votes[labels == label].sum(axis=0) + 0.5) / ((labels == label).sum() + 1) for label in (1, 0)]
+    unmarked = labels[votes.sum(axis=1) == 0]
+    belief = label_probabilities(votes, *rates, n_toxic / len(labels), (unmarked.sum() + 0.5) / (len(unmarked) + 1))
+    return ToxicityModel(names[usable], *_train(x, belief))
 
 
 def fit_toxicity_model(

@@ -271,3 +271,62 @@ def test_pipeline_keeps_texts_with_repeated_or_missing_ids(spark, scratch):
     rows = [(7, one), (7, two), (7, two), (8, one + " more"), (None, three), (None, three), (None, four), (None, two), (9, ""), (10, "")]
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch).collect()
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(7, one), (7, two), (None, three), (None, four), (9, ""), (10, "")]))
+
+
+def test_label_model_learns_from_votes_alone():
+    """Made-up votes on texts in two languages: three voters know each, and a seventh repeats the second."""
+    draw = np.random.default_rng(6)
+    truth, language = draw.random(20_000) < 0.3, draw.integers(0, 2, 20_000)
+    toxic, clean = np.array([0.7, 0.6, 0.8, 0.7, 0.5, 0.75]), np.array([0.01, 0.03, 0.02, 0.01, 0.02, 0.02])
+    able = language[:, None] == np.arange(6) // 3
+    votes = able & (draw.random((len(truth), 6)) < np.where(truth[:, None], toxic, clean))
+    votes = np.column_stack((votes, votes[:, 1]))
+    toxic, clean = (np.append(rates, rates[1]) / 2 for rates in (toxic, clean))
+    belief = toxicity.label_probabilities(votes, toxic * 0.7, clean * 1.4, 0.3, truth[~votes.any(axis=1)].mean())
+    assert ((belief > 0.5) == truth).mean() > 0.95
+    # The model's own count of how often each voter fires on toxic texts is closer than what it was told.
+    assert np.abs(votes.T @ belief / belief.sum() - toxic).max() < 0.3 * toxic.max() * 0.5
+    # The repeated voter and its double weigh less than two voters that agree by themselves.
+    same, different = ((votes == np.isin(np.arange(7), voters)).all(axis=1) for voters in ([1, 6], [0, 2]))
+    assert belief[same].mean() < belief[different].mean()
+
+
+# The base patterns in Python, with the checks that follow them.
+BASE = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def base_spans_by_hand(text):
+    spans = []
+    for rank, (kind, pattern) in enumerate(BASE.items()):
+        for m in re.finditer(pattern, text):
+            digits = [int(d) for d in m[0] if d.isdigit()]
+            luhn = sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits[::-1])) % 10 == 0
+            fits = {"email": True, "ip": all(int(p) <= 255 for p in m[0].split(".")) if kind == "ip" else False, "card": 14 <= len(digits) <= 19 and luhn, "phone": 10 <= len(digits) <= 15}
+            if fits[kind]:
+                spans.append((m.start(), rank, f"{kind}:{m.start()}:{m.end()}"))
+    return ",".join(s[2] for s in sorted(spans))
+
+
+def test_base_spans_equal_the_plain_patterns(spark):
+    """Random texts made up for the test, and long ones full of matches."""
+    draw = random.Random(8)
+    pieces = ["@", ".", "-", " ", "+", "a", "b.c", "12", "7", "0", "255", "4111 1111 1111 1111", "1.2.3.4", "x@y.z", "(", ")", "+49 30 1234567", "é", "🙂"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(1, 40))) for _ in range(3000)]
+    texts += ["x@y.zz 1.2.3.4, " * 1500, "12 7 " * 100_000]
+    rows = personal_data.find_personal_data(table(spark, texts)).select("doc_id", personal_data.span_list(F.col("base_spans")).alias("found")).collect()
+    assert len(rows) == len(texts) and all(r.found == base_spans_by_hand(texts[r.doc_id]) for r in rows)
+
+
+def test_columns_of_the_input_come_through(spark, scratch):
+    import corpus_pipeline
+
+    # Made up for the test.
+    rows = spark.createDataFrame([(1, "mail a@b.example now", "h", "s", "b", "k", "r", 3)], "doc_id long, text string, has_digit string, spans string, base_spans string, document_key string, row string, n_chars int")
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        rows = stage(spark, rows, scratch)
+    assert [tuple(r) for r in rows.collect()] == [(1, "mail <EMAIL> now", "h", "s", "b", "k", "r", 16)]
