@@ -30,13 +30,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     A document is a doc_id with its text, so a repeated or missing doc_id costs no other text. Of equal documents one
     stays; texts without words are nobody's copies.
     """
-    keyed = docs.withColumn("document_key", F.xxhash64("doc_id", F.isnull("doc_id"), "text"))
+    key = F.xxhash64("doc_id", F.isnull("doc_id"), "text")
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("document_key"), "doc_id", "text")
     groups = near_duplicate_components(keyed.select(F.col("document_key").alias("doc_id"), "text"), shingle_words=5, percent=80)
     groups = groups.select(F.col("doc_id").alias("document_key"), "component_id")
     order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "document_key")
     ids = keyed.select("document_key", "doc_id").distinct()
     kept = groups.join(ids, "document_key").groupBy("component_id").agg(F.min(order).alias("first")).select("first.document_key")
-    return keyed.join(kept, "document_key", "left_semi").dropDuplicates(["document_key"]).select(*docs.columns)
+    return keyed.join(kept, "document_key", "left_semi").dropDuplicates(["document_key"]).select("row.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
