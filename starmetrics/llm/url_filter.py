@@ -3,7 +3,8 @@
 The urls of a host form a tree of path templates. Segments that vary a lot, and
 numbers, become wildcards. A branch whose share of blocked urls does not differ
 from that of all it belongs to is merged into it, and what is left is blocked
-if its smoothed share of blocked urls is above one half.
+if its smoothed share of blocked urls is above one half. The tree grows level by
+level, as deep as rules still disagree within a branch.
 """
 
 from __future__ import annotations
@@ -55,42 +56,52 @@ def _join_spread(rows: DataFrame, shared: DataFrame, keys: list[str], by: list[s
     return rows.withColumn("part", part).join(copies, [*keys, "part"], "left").drop("part")
 
 
-def _with_wildcards(leaves: DataFrame, parent: list[str], segment: str) -> DataFrame:
-    """Replace ``segment`` by ``*`` below every parent where it varies."""
-    nodes = leaves.groupBy(*parent).agg(F.approx_count_distinct(segment).alias("children"), F.sum("n").alias("uses"))
+def _with_wildcards(rows: DataFrame) -> DataFrame:
+    """Replace ``branch`` by ``*`` below every node (host and template) where it varies."""
+    node = ["host", "template"]
+    nodes = rows.groupBy(*node).agg(F.approx_count_distinct("branch").alias("children"), F.sum("n").alias("uses"))
     varies = (F.col("children") > MOST_CHILDREN) & (F.col("uses") < LEAST_REPEATS * F.col("children"))
-    nodes = nodes.where(varies).select(*parent, F.lit(True).alias("varies"))
-    joined = _join_spread(leaves, nodes, parent, ["first", "second"])
-    return joined.withColumn(segment, F.when(F.col("varies"), "*").otherwise(F.col(segment))).drop("varies")
+    joined = _join_spread(rows, nodes.where(varies).select(*node, F.lit(True).alias("varies")), node, ["pattern"])
+    return joined.withColumn("branch", F.when(F.col("varies"), "*").otherwise(F.col("branch"))).drop("varies")
 
 
-def _share(blocked: str, labelled: str, prior: Column) -> Column:
-    return (F.col(blocked) + PRIOR_WEIGHT * prior) / (F.col(labelled) + PRIOR_WEIGHT)
+def _share(prior: Column) -> Column:
+    return (F.col("all_blocked") + PRIOR_WEIGHT * prior) / (F.col("all_labelled") + PRIOR_WEIGHT)
 
 
 def path_shares(leaves: DataFrame) -> DataFrame:
-    """The smoothed share of blocked urls of the template that each start of a path belongs to.
+    """The smoothed share of blocked urls of the template that each path belongs to.
 
-    ``leaves`` has one row per host, first and second segment, with the numbers
-    of its urls: ``n`` in all, ``labelled`` and ``blocked``. Returns host,
-    first, second and share.
+    ``leaves`` has one row per host and ``pattern`` (a path with its numbers
+    replaced), with the numbers of its urls: ``n`` in all, ``labelled`` and
+    ``blocked``. Returns host, pattern and share.
+
+    A branch is followed to its end or until all labels in it agree: below
+    that, no branch could differ. So there are as many steps as path segments
+    in the deepest branch with different labels.
     """
-    named = leaves.withColumns({"branch": F.col("first"), "leaf": F.col("second")})
-    named = _with_wildcards(_with_wildcards(named, ["host"], "branch"), ["host", "branch"], "leaf")
-    sums = lambda level: [F.sum("labelled").alias(f"{level}labelled"), F.sum("blocked").alias(f"{level}blocked")]
-    templates = named.groupBy("host", "branch", "leaf").agg(*sums(""))
-    branches = named.groupBy("host", "branch").agg(*sums("branch_"))
-    tree = _join_spread(branches, named.groupBy("branch").agg(*sums("all_")), ["branch"], ["host"])
-    tree = _join_spread(templates, tree, ["host", "branch"], ["leaf"])
-    # An unlabelled template is allowed, so the root's own prior lies below one half.
-    tree = tree.withColumn("all_share", _share("all_blocked", "all_labelled", F.lit(0.25)))
-    for level, above in (("branch_", "all_share"), ("", "branch_share")):
-        n, prior = F.col(f"{level}labelled"), F.col(above)
-        error = F.sqrt(prior * (1 - prior) / F.greatest(n, F.lit(1)))
-        differs = (n > 0) & (F.abs(F.col(f"{level}blocked") / F.greatest(n, F.lit(1)) - prior) > SIGNIFICANCE * error)
-        tree = tree.withColumn(f"{level}share", F.when(differs, _share(f"{level}blocked", f"{level}labelled", prior)).otherwise(prior))
-    shares = tree.select("host", "branch", "leaf", "share")
-    return _join_spread(named, shares, ["host", "branch", "leaf"], ["first", "second"]).select("host", "first", "second", "share")
+    rows, done, depth = leaves.withColumns({"template": F.lit(""), "share": F.lit(None).cast("double")}), None, 1
+    sums = [F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked")]
+    while True:
+        segments = F.split("pattern", "/")
+        rows = _with_wildcards(rows.withColumn("branch", F.coalesce(F.get(segments, F.lit(depth)), F.lit(""))))
+        nodes = rows.groupBy("host", "template", "branch").agg(*sums, F.max("share").alias("above"))
+        if depth == 1:
+            # Hosts share what is known of their first segments. An unlabelled one is allowed, so the prior lies below one half.
+            everywhere = rows.groupBy("branch").agg(*sums).select("branch", _share(F.lit(0.25)).alias("everywhere"))
+            nodes = _join_spread(nodes, everywhere, ["branch"], ["host"]).withColumn("above", F.col("everywhere")).drop("everywhere")
+        n, prior = F.greatest("all_labelled", F.lit(1)), F.col("above")
+        differs = (F.col("all_labelled") > 0) & (F.abs(F.col("all_blocked") / n - prior) > SIGNIFICANCE * F.sqrt(prior * (1 - prior) / n))
+        mixed = (F.col("all_blocked") > 0) & (F.col("all_blocked") < F.col("all_labelled"))
+        nodes = nodes.select("host", "template", "branch", F.when(differs, _share(prior)).otherwise(prior).alias("share"), mixed.alias("mixed"))
+        rows = _join_spread(rows.drop("share"), nodes, ["host", "template", "branch"], ["pattern"])
+        rows = rows.withColumn("goes_on", F.col("mixed") & (F.size(segments) > depth + 1)).checkpoint()
+        ended = rows.where("not goes_on").select("host", "pattern", "share")
+        done = ended if done is None else done.union(ended)
+        rows = rows.where("goes_on").withColumn("template", F.concat_ws("/", "template", "branch")).drop("branch", "mixed", "goes_on")
+        if rows.isEmpty():
+            return done
+        depth += 1
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -110,19 +121,16 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     verdicts = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         verdicts = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(verdicts)
-    segments = F.split(F.regexp_replace("path", "[0-9]+", "*"), "/")
     urls = (
         urls.withColumn("rule", longest_rule(rules))
         .withColumn("ruled", verdicts)
         .withColumn("blocked", (F.col("ruled") == BLOCK).cast("int"))
-        .withColumn("first", F.coalesce(F.get(segments, F.lit(1)), F.lit("")))
-        .withColumn("second", F.coalesce(F.get(segments, F.lit(2)), F.lit("")))
+        .withColumn("pattern", F.regexp_replace("path", "[0-9]+", "*"))
     )
-    start = ["host", "first", "second"]
-    leaves = urls.groupBy(*start).agg(
+    leaves = urls.groupBy("host", "pattern").agg(
         F.count("*").alias("n"), F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked")
     )
     # The only join of whole pages comes last, so that adaptive execution may split a host with very many.
-    judged = urls.join(path_shares(leaves.checkpoint()), start, "left")
+    judged = urls.join(path_shares(leaves.checkpoint()), ["host", "pattern"], "left")
     learned = F.when(F.col("share") > 0.5, BLOCK).otherwise(ALLOW)
     return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict"), F.col("share").alias("block_share"))

@@ -330,3 +330,15 @@ def test_columns_of_the_input_come_through(spark, scratch):
     for _, stage in corpus_pipeline.STAGES[1:3]:
         rows = stage(spark, rows, scratch)
     assert [tuple(r) for r in rows.collect()] == [(1, "mail <EMAIL> now", "h", "s", "b", "k", "r", 16)]
+
+
+def test_deep_rules_teach_their_own_branch_only(spark):
+    """Made-up hosts; only the urls below /shop/item/ads are blocked, on one host, by a rule."""
+    urls = [f"http://a.com/shop/item/{kind}/{i}/x" for kind in ("ads", "toys", "books") for i in range(40)]
+    urls += ["http://a.com/shop/item", "http://a.com/shop/item/new/1/x", "http://b.com/shop/item/toys/1/x", "http://c.com/other"]
+    rules = {"a.com/shop/item/ads/1": "block", "a.com/shop/item/toys/1": "allow", "a.com/shop/item/books/": "allow"}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r for r in url_filter.judge_urls(pages, rules).collect()}
+    assert {r.verdict for i, r in found.items() if "/ads/" in urls[i]} == {"block"}
+    assert {r.verdict for i, r in found.items() if "/ads/" not in urls[i]} == {"allow"}
+    assert found[2].rule is None and found[2].block_share > 0.5 > found[42].block_share
