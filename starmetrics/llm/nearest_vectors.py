@@ -7,6 +7,7 @@ score is at least; it visits only the groups that can still matter.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Vectors that serve as pivots; their number does not grow with the data.
-PIVOTS = 64
+# The number of pivots is the square root of the number of vectors, so that groups and pivots grow alike. Beyond
+# this many pivots, which every task holds, only the groups grow; they are split into blocks then.
+MOST_PIVOTS = 4_096
 # Vectors and queries that meet in one task at most.
 BLOCK_ROWS = 20_000
 QUERY_ROWS = 2_000
@@ -43,6 +45,14 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return out
 
 
+def _slices(batches: Iterator[pa.RecordBatch], pivots: int) -> Iterator[pa.RecordBatch]:
+    """The batches in parts that can be compared with all pivots in little memory."""
+    rows = max(1, 4_000_000 // pivots)
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Exact inner products; in floating point where its whole numbers reach far enough."""
     top = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1]
@@ -61,7 +71,7 @@ def _best(scores: np.ndarray, ids: np.ndarray, own: int, k: int) -> np.ndarray:
 
 
 def top_matches(
-    vectors: DataFrame, is_query: str, k: int = 10, scale: int = 1024, pivots: int = PIVOTS, block_rows: int = BLOCK_ROWS
+    vectors: DataFrame, is_query: str, k: int = 10, scale: int = 1024, most_pivots: int = MOST_PIVOTS, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """The k vectors with the highest integer inner product for each query: query_id, rank, vec_id, score.
 
@@ -71,18 +81,21 @@ def top_matches(
 
     Rows whose vector is NULL or has a NULL or non-finite component, and rows
     without vec_id, take no part. A shorter vector counts as padded with zeros.
-    Repeated rows of one vec_id count once. Groups are split into blocks of
-    ``block_rows``, so one very common vector does not fill a task.
+    Of several vectors under one vec_id the greatest counts, compared component
+    by component. Groups are split into blocks of ``block_rows``, so one very
+    common vector does not fill a task.
     """
-    data = quantized(vectors, scale).dropDuplicates(["vec_id"]).checkpoint()
+    data = quantized(vectors, scale).groupBy("vec_id").agg(F.max("v").alias("v")).checkpoint()
+    rows, width = data.agg(F.count("*"), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
+    pivots = min(most_pivots, math.isqrt(rows) + 1)
     sample = data.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("v").collect()
-    width = data.agg(F.max(F.size("v"))).first()[0] or 0
     centres = np.zeros((max(1, len(sample)), width))
     for i, row in enumerate(sample):
         centres[i, : len(row.v)] = row.v
+    centres = np.unique(centres, axis=0)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, len(centres)):
             x = _matrix(batch.column("v"), width).astype(float)
             square = (x**2).sum(axis=1)[:, None] - 2 * x @ centres.T + (centres**2).sum(axis=1)
             cell = square.argmin(axis=1)
@@ -106,7 +119,7 @@ def top_matches(
     blocks = np.array([-(-r["n"] // block_rows) for r in summary], np.int64)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, len(centres)):
             q = _matrix(batch.column("v"), width).astype(float)
             to_pivot, length = q @ centres[cell_ids].T, np.sqrt((q**2).sum(axis=1))[:, None]
             slack = _ROUNDING * (1 + np.abs(to_pivot) + length)
@@ -130,8 +143,8 @@ def top_matches(
                     out += [(own, ids[i], score[i]) for i in _best(score, ids, own, k)]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype("int64")
 
-    n_blocks = F.create_map(*(F.lit(int(x)) for pair in zip(cell_ids, blocks) for x in pair)) if summary else F.lit(None).cast("map<int,int>")
-    members = cells.withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks[F.col("cell")]).cast("long"))
+    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    members = cells.join(F.broadcast(sizes), "cell").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
     queries = data.where(is_query).mapInArrow(visit, "query_id long, q array<long>, cell int, block long")
     # Many queries of one block are dealt out over several tasks, each with a copy of the block.
     crowd = queries.groupBy("cell", "block").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("crowd"))

@@ -155,7 +155,7 @@ def test_vector_search_is_exact(spark, block_rows):
     x[10:60] = [x[10]] * 50
     x[5], x[6], x[7] = None, [float("nan")] * 8, [None] * 8
     vectors = spark.createDataFrame(list(enumerate(x)), "vec_id long, embedding array<double>")
-    found = nearest_vectors.top_matches(vectors, "vec_id % 20 = 0", 5, pivots=6, block_rows=block_rows).collect()
+    found = nearest_vectors.top_matches(vectors, "vec_id % 20 = 0", 5, most_pivots=6, block_rows=block_rows).collect()
     q = {i: np.floor(1024 * np.array(v)).astype(int) for i, v in enumerate(x) if i not in (5, 6, 7)}
     want = []
     for i in range(0, 150, 20):
