@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starmetrics.llm.spelling import lower_ascii
 
 # Characters between words: all ASCII characters but letters and digits.
-SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # Short phrases that must match word for word, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -43,8 +43,8 @@ DRIFT = 3
 
 
 def words(text: Column) -> Column:
-    """The words of a text, A-Z as a-z; an empty array for a text without any."""
-    return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), SEPARATORS), "")
+    """The words of a text; an empty array for a text without any."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")
 
 
 def _pair_hashes(words: str) -> Column:
@@ -76,7 +76,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     an empty result; columns other than doc_id and text are ignored.
     """
     key = [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
-    texts = docs.select(*key, words(F.col("text")).alias("w"))
+    texts = docs.select(*key, words(lower_ascii(F.col("text"))).alias("w"))
     pairs = texts.select("doc_id", "text_hash", F.posexplode(_pair_hashes("w")).alias("place", "pair"))
     found = pairs.join(F.broadcast(notice_pairs(docs.sparkSession, phrases, notices)), "pair")
     own = ["doc_id", "text_hash", "notice", "label", "exact", "length", "needed"]

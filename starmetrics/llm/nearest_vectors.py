@@ -13,11 +13,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The number of pivots is the square root of the number of vectors, so that groups and pivots grow alike. Beyond
-# this many pivots, which every task holds, only the groups grow; they are split into blocks then.
+# There are as many pivots as groups of GROUP_SHARE times the square root of all vectors, so that both grow alike.
+GROUP_SHARE = 4
+# Every task holds all pivots. Beyond this many only the groups grow; they are split into blocks then.
 MOST_PIVOTS = 4_096
 # Vectors and queries that meet in one task at most.
 BLOCK_ROWS = 20_000
@@ -38,10 +40,9 @@ def quantized(vectors: DataFrame, scale: int = 1024) -> DataFrame:
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
     """Vectors as rows of numbers; a short vector has zeros at its end."""
-    rows = column.to_pylist()
-    out = np.zeros((len(rows), width), dtype=np.int64)
-    for i, row in enumerate(rows):
-        out[i, : len(row)] = row
+    lengths = pc.list_value_length(column).to_numpy(zero_copy_only=False)
+    out = np.zeros((len(column), width), dtype=np.int64)
+    out[np.arange(width) < lengths[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
     return out
 
 
@@ -87,7 +88,7 @@ def top_matches(
     """
     data = quantized(vectors, scale).groupBy("vec_id").agg(F.max("v").alias("v")).checkpoint()
     rows, width = data.agg(F.count("*"), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
-    pivots = min(most_pivots, math.isqrt(rows) + 1)
+    pivots = min(most_pivots, math.isqrt(rows) // GROUP_SHARE + 1)
     sample = data.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("v").collect()
     centres = np.zeros((max(1, len(sample)), width))
     for i, row in enumerate(sample):
