@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmetrics.functions.columns import first_of_month, months_between_boundaries
 from starmetrics.functions.rules import DEFAULT_RULES, Rules
-from starmetrics.operators.reports import Measure, entity_measures, line_measures
+from starmetrics.operators.reports import Measure, measures_per_entity, per_dimension_group
 from starmetrics.operators.trends import dated_lines
 
 
@@ -40,14 +40,15 @@ def customer_spending(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Per dimension customer key: total spend over all lines, first and last order, months between.
 
     Aggregated per fact key first and then joined to the dimension's keys (see
-    ``reports.entity_measures``); orphan keys merge into the NULL-key row.
+    ``reports.per_dimension_group``); orphan keys merge into the NULL-key row.
     """
     measures = [
         Measure("total_spending", "sum", F.col("sales_amount")),
         Measure("first_order", "min", F.col("order_date")),
         Measure("last_order", "max", F.col("order_date")),
     ]
-    return entity_measures(line_measures(fact, "customer_key", measures), "customer_key", customers, [], [], measures).withColumn(
+    per_key = measures_per_entity(fact, "customer_key", customers, measures)
+    return per_dimension_group(per_key, "customer_key", customers, [], [], measures).withColumn(
         "life_span", months_between_boundaries("first_order", "last_order")
     )
 
