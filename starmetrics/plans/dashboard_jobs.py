@@ -108,7 +108,8 @@ def subcategory_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customers_by_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.top_customers_by_sales(_customer_report(spark, data_dir, None), k=100)
+    columns = ["customer_key", "customer_number", "customer_name", "customer_segment", "total_sales"]
+    return explore.top_customers_by_sales(_customer_report(spark, data_dir, columns), k=100)
 
 
 def segment_sales_share_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmetrics.operators import reports
+from starmetrics.plans import dashboard_jobs as D
 from starmetrics.sources.tables import DIM_CUSTOMERS_SCHEMA, DIM_PRODUCTS_SCHEMA, FACT_SALES_SCHEMA
 
 AS_OF = dt.date(2025, 1, 15)
@@ -61,3 +62,8 @@ def test_customer_report_sends_lines_once_and_bare_values(spark, star):
 def test_product_report_sends_bare_values(spark, star):
     fact, _, products = star
     assert bytes_per_line(spark, lambda: reports.product_report(fact, products, AS_OF)) < 90
+
+
+def test_top_customers_need_no_distinct_counts(spark, sf0001):
+    plan = D.top_customers_by_sales_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "sales_amount" in plan and "order_number" not in plan
