@@ -10,30 +10,36 @@ from starmetrics.functions.columns import first_of_month, round_half_away, safe_
 CUBE = ["order_year", "country", "category"]
 
 
+def _groups(cell: Column) -> Column:
+    """The eight groups, from the grand total to the cell itself, that a year, country and category count in."""
+    kept = [[c for i, c in enumerate(CUBE) if n >> i & 1] for n in range(2 ** len(CUBE))]
+    return F.array(*[F.struct(F.lit(",".join(k)).alias("grouped_by"), *[F.when(F.lit(c in k), cell[c]).alias(c) for c in CUBE]) for k in kept])
+
+
 def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Sales, units, orders and customers for every combination of year, country and category, with all subtotals.
 
     ``grouped_by`` names the columns that a row is about; the others are NULL in
-    it. Orders and customers are distinct counts, so they do not add up.
+    it. Orders and customers are distinct counts, so they do not add up: the
+    cells of each order or customer are collected, and it counts once in every
+    group that holds any of them.
     """
     lines = (
         fact.where(F.col("order_date").isNotNull())
         .join(customers.select("customer_key", "country"), "customer_key", "left")
         .join(products.select("product_key", "category"), "product_key", "left")
-        .groupBy(F.year("order_date").alias("order_year"), "country", "category", "order_number", "customer_key")
-        .agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("units"))
-    )
-    return (
-        lines.cube(*CUBE)
-        .agg(
-            F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE]).alias("grouped_by"),
-            F.sum("sales").alias("total_sales"),
-            F.sum("units").alias("total_quantity"),
-            F.countDistinct("order_number").alias("total_orders"),
-            F.countDistinct("customer_key").alias("total_customers"),
-        )
-        .select("grouped_by", *CUBE, "total_sales", "total_quantity", "total_orders", "total_customers")
+        .withColumn("cell", F.struct(F.year("order_date").alias("order_year"), "country", "category"))
     )
+    sums = lines.groupBy("cell").agg(F.sum("sales_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity"))
+    parts = sums.select(F.explode(_groups(F.col("cell"))).alias("group"), "total_sales", "total_quantity")
+    for column, name in (("order_number", "total_orders"), ("customer_key", "total_customers")):
+        cells = lines.where(F.col(column).isNotNull()).groupBy(column).agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+        alike = cells.groupBy("cells").agg(F.count("*").alias(name))
+        groups = alike.select(F.explode(F.array_distinct(F.flatten(F.transform("cells", _groups)))).alias("group"), name)
+        parts = parts.unionByName(groups, allowMissingColumns=True)
+    totals = [F.sum(c).alias(c) for c in ("total_sales", "total_quantity")]
+    counts = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("total_orders", "total_customers")]
+    return parts.groupBy("group").agg(*totals, *counts).select("group.*", "total_sales", "total_quantity", "total_orders", "total_customers")
 
 
 def _versions() -> Column:

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from starmetrics.operators import reports
+from starmetrics.operators import insights, reports
 from starmetrics.plans import dashboard_jobs as D
 from starmetrics.sources.tables import DIM_CUSTOMERS_SCHEMA, DIM_PRODUCTS_SCHEMA, FACT_SALES_SCHEMA
 
@@ -67,3 +67,8 @@ def test_product_report_sends_bare_values(spark, star):
 def test_top_customers_need_no_distinct_counts(spark, sf0001):
     plan = D.top_customers_by_sales_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "sales_amount" in plan and "order_number" not in plan
+
+
+def test_sales_cube_copies_no_line_for_its_subtotals(star):
+    plan = insights.sales_cube(*star)._jdf.queryExecution().executedPlan().toString()
+    assert "collect_set" in plan and "Expand" not in plan
