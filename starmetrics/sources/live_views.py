@@ -4,16 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Lines are summed up per key that the dimension has (all others together) before they meet its texts.
 CUSTOMER_REPORTS_VIEW = """
-WITH measures AS (
-  SELECT c.customer_key, c.customer_number,
-         concat(coalesce(c.first_name, ''), ' ', coalesce(c.last_name, '')) AS customer_name,
-         year(current_date()) - year(c.birthdate) AS age,
+WITH known AS (SELECT DISTINCT customer_key FROM {database}.dim_customers WHERE customer_key IS NOT NULL),
+per_key AS (
+  SELECT /*+ SHUFFLE_HASH(k) */ k.customer_key,
          count(DISTINCT f.order_number) AS total_orders, sum(f.sales_amount) AS total_sales,
          sum(f.quantity) AS total_quantity, count(DISTINCT f.product_key) AS total_products,
          min(f.order_date) AS first_order_date, max(f.order_date) AS last_order_date
-  FROM {database}.fact_sales f LEFT JOIN {database}.dim_customers c ON f.customer_key = c.customer_key
+  FROM {database}.fact_sales f LEFT JOIN known k ON f.customer_key = k.customer_key
   WHERE f.order_date IS NOT NULL
+  GROUP BY k.customer_key),
+measures AS (
+  SELECT m.customer_key, c.customer_number,
+         concat(coalesce(c.first_name, ''), ' ', coalesce(c.last_name, '')) AS customer_name,
+         year(current_date()) - year(c.birthdate) AS age,
+         max(m.total_orders) AS total_orders, sum(m.total_sales) AS total_sales,
+         sum(m.total_quantity) AS total_quantity, max(m.total_products) AS total_products,
+         min(m.first_order_date) AS first_order_date, max(m.last_order_date) AS last_order_date
+  FROM per_key m LEFT JOIN {database}.dim_customers c ON m.customer_key = c.customer_key
   GROUP BY 1, 2, 3, 4),
 spans AS (
   SELECT *, 12 * (year(last_order_date) - year(first_order_date)) + month(last_order_date) - month(first_order_date) AS life_span
@@ -32,14 +41,24 @@ FROM spans
 """
 
 PRODUCT_REPORTS_VIEW = """
-WITH measures AS (
-  SELECT p.product_key, p.product_name, p.category, p.subcategory, p.cost,
+WITH known AS (SELECT DISTINCT product_key FROM {database}.dim_products WHERE product_key IS NOT NULL),
+per_key AS (
+  SELECT k.product_key,
          count(DISTINCT f.order_number) AS total_orders, sum(f.sales_amount) AS total_sales,
          sum(f.quantity) AS total_quantity, count(DISTINCT f.customer_key) AS total_customers,
-         avg(f.sales_amount / CAST(nullif(f.quantity, 0) AS DOUBLE)) AS mean_price,
+         sum(f.sales_amount / CAST(nullif(f.quantity, 0) AS DOUBLE)) AS price_sum,
+         count(f.sales_amount / CAST(nullif(f.quantity, 0) AS DOUBLE)) AS price_count,
          min(f.order_date) AS first_sale_date, max(f.order_date) AS last_sale_date
-  FROM {database}.fact_sales f LEFT JOIN {database}.dim_products p ON f.product_key = p.product_key
+  FROM {database}.fact_sales f LEFT JOIN known k ON f.product_key = k.product_key
   WHERE f.order_date IS NOT NULL
+  GROUP BY k.product_key),
+measures AS (
+  SELECT m.product_key, p.product_name, p.category, p.subcategory, p.cost,
+         max(m.total_orders) AS total_orders, sum(m.total_sales) AS total_sales,
+         sum(m.total_quantity) AS total_quantity, max(m.total_customers) AS total_customers,
+         sum(m.price_sum) / nullif(sum(m.price_count), 0) AS mean_price,
+         min(m.first_sale_date) AS first_sale_date, max(m.last_sale_date) AS last_sale_date
+  FROM per_key m LEFT JOIN {database}.dim_products p ON m.product_key = p.product_key
   GROUP BY 1, 2, 3, 4, 5),
 spans AS (
   SELECT *, 12 * (year(last_sale_date) - year(first_sale_date)) + month(last_sale_date) - month(first_sale_date) AS lifespan

@@ -28,3 +28,13 @@ def test_views_follow_the_tables(spark, data_root, scratch, which):
         assert view.columns == report.columns
         assert_same_rows([tuple(r) for r in view.collect()], [tuple(r) for r in report.collect()])
     spark.sql("DROP DATABASE views_test CASCADE")
+
+
+def test_views_sum_up_lines_before_they_meet_texts(spark, scratch):
+    create_warehouse(spark, "views_plan", f"{scratch}/views_plan", reset=True)
+    publish_live_report_views(spark, "views_plan")
+    for name, text in (("customer_reports", "customer_number"), ("product_reports", "product_name")):
+        plan = spark.table(f"views_plan.{name}")._jdf.queryExecution().optimizedPlan().toString()
+        copied = [line for line in plan.splitlines() if "Expand [" in line]
+        assert copied and not any(text in line for line in copied)
+    spark.sql("DROP DATABASE views_plan CASCADE")
