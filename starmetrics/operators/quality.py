@@ -3,8 +3,8 @@
 Orphan checks count lines per fact key first and compare only those keys with
 the *distinct* dimension keys, so a key loaded twice never multiplies a line
 here and no line-level data crosses a join for the counts. Whole-row duplicate
-detection groups by all columns (NULLs compare equal in grouping), which Spark
-pre-aggregates on the map side before shuffling.
+detection groups by all columns (NULLs compare equal in grouping), but only the
+lines whose hash occurs more than once.
 """
 
 from __future__ import annotations
@@ -31,19 +31,27 @@ def _orphan_keys(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     return per_key.join(known, key, "left_anti")
 
 
+def _repeated(fact: DataFrame) -> DataFrame:
+    """Distinct whole lines that occur at least twice, with ``copies``.
+
+    Lines are first counted by a 64-bit hash, which takes far less memory than
+    whole lines do. Only lines whose hash recurs are then compared in full, so
+    hashes that meet by chance do no harm.
+    """
+    hashed = fact.select(*FACT_COLUMNS, F.xxhash64(*FACT_COLUMNS).alias("_hash"))
+    recurring = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("_hash")
+    candidates = hashed.join(recurring.hint("shuffle_hash"), "_hash", "left_semi")
+    return candidates.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+
+
 def duplicate_fact_lines(fact: DataFrame) -> DataFrame:
     """Distinct whole lines (all nine columns, NULLs equal) that occur at least twice, with ``copies``."""
-    return (
-        fact.groupBy(*FACT_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    return _repeated(fact)
 
 
 def _repeated_lines(fact: DataFrame) -> Column:
     """Scalar: number of lines minus the number of distinct lines."""
-    counts = fact.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    return counts.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long")).scalar()
+    return _repeated(fact).agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long")).scalar()
 
 
 def sales_quality_profile(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from starmetrics.operators import quality
 from starmetrics.plans import quality_jobs as Q
+from starmetrics.sources.tables import FACT_SALES_SCHEMA
 from tests.oracle import assert_matches_sql, duckdb_result
 
 CASES = [
@@ -112,3 +114,12 @@ def test_totals_balance_when_dimension_keys_are_unique(spark, sf001):
     assert row["all_sales"] == row["dated_sales"] + row["undated_sales"]
     repeated = quality.reconcile_report_totals(s.fact, s.customers, s.products, "2025-01-15").first()
     assert repeated["balanced"] is False
+
+
+def test_whole_lines_are_compared_only_if_their_hash_recurs(spark):
+    # Order lines made up for the test.
+    line = ("O1", 10, None, None, None, None, 100, 1, 100)
+    fact = spark.createDataFrame([line, line, ("O2", *line[1:])], FACT_SALES_SCHEMA)
+    repeated = quality.duplicate_fact_lines(fact)
+    assert [tuple(r) for r in repeated.collect()] == [(*line, 2)]
+    assert "Aggregate [_hash" in repeated._jdf.queryExecution().optimizedPlan().toString()
