@@ -47,7 +47,7 @@ def customer_spending(fact: DataFrame, customers: DataFrame) -> DataFrame:
         Measure("first_order", "min", F.col("order_date")),
         Measure("last_order", "max", F.col("order_date")),
     ]
-    per_key = measures_per_entity(fact, "customer_key", customers, measures)
+    per_key = measures_per_entity(fact, "customer_key", customers, measures, many_keys=True)
     return per_dimension_group(per_key, "customer_key", customers, [], [], measures).withColumn(
         "life_span", months_between_boundaries("first_order", "last_order")
     )
