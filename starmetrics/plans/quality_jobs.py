@@ -61,7 +61,8 @@ def approx_line_amount_quantiles_job(spark: SparkSession, data_dir: str) -> Data
 
 def approx_median_order_value_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     s = read_star(spark, data_dir)
-    return approx.approx_median_order_value_by_segment(reports.customer_report(s.fact, s.customers, REPORT_AS_OF))
+    report = reports.customer_report(s.fact, s.customers, REPORT_AS_OF, columns=["customer_segment", "avg_order_value"])
+    return approx.approx_median_order_value_by_segment(report)
 
 
 def approx_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
