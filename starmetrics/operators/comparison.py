@@ -21,6 +21,7 @@ from starmetrics.functions.columns import (
     round_half_away,
     safe_ratio,
 )
+from starmetrics.functions.partitions import dealt_out
 from starmetrics.operators.trends import dated_lines
 
 
@@ -188,17 +189,20 @@ def monthly_sales_by_country(fact: DataFrame, customers: DataFrame) -> DataFrame
     Lines are summed per (fact customer key, month) first; those rows are
     left-joined to the customers' countries, so a key loaded twice with two
     countries counts in both and an unknown key lands in the NULL country.
+    A key loaded twice with one country is one customer with twice the sales.
     """
+    month = first_of_month("order_date")
     per = (
-        dated_lines(fact)
-        .groupBy("customer_key", first_of_month("order_date").alias("order_date"))
+        dealt_out(dated_lines(fact), "customer_key", month)
+        .groupBy("customer_key", month.alias("order_date"))
         .agg(F.sum("sales_amount").alias("s"), F.sum("quantity").alias("q"))
     )
-    joined = per.join(customers.select("customer_key", "country"), "customer_key", "left")
-    return joined.groupBy("order_date", "country").agg(
-        F.sum("s").cast("long").alias("total_sales"),
-        F.countDistinct("customer_key").alias("total_customer"),
-        F.sum("q").cast("long").alias("total_quantity"),
+    countries = customers.groupBy("customer_key", "country").agg(F.count(F.lit(1)).alias("copies")).hint("shuffle_hash")
+    copies = F.coalesce("copies", F.lit(1))
+    return per.join(countries, "customer_key", "left").groupBy("order_date", "country").agg(
+        F.sum(F.col("s") * copies).cast("long").alias("total_sales"),
+        F.count("customer_key").alias("total_customer"),
+        F.sum(F.col("q") * copies).cast("long").alias("total_quantity"),
     )
 
 

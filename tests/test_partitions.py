@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmetrics.functions.partitions import dealt_out
-from starmetrics.operators import reports
+from starmetrics.operators import comparison, reports
 from starmetrics.sources.tables import DIM_CUSTOMERS_SCHEMA, DIM_PRODUCTS_SCHEMA, FACT_SALES_SCHEMA
 
 AS_OF = dt.date(2025, 1, 1)
@@ -33,6 +33,7 @@ BUILDS = {
     "customer_report": lambda f, c, p: reports.customer_report(f, c, AS_OF),
     "product_report": lambda f, c, p: reports.product_report(f, p, AS_OF),
     "customer_segments_only": lambda f, c, p: reports.customer_report(f, c, AS_OF, columns=["customer_segment", "age_group"]),
+    "monthly_sales_by_country": lambda f, c, p: comparison.monthly_sales_by_country(f, c),
 }
 
 
@@ -53,3 +54,9 @@ def test_orders_and_products_of_unknown_customers_count_once(star):
     rows = reports.customer_report(fact, customers, AS_OF).select("customer_key", "total_orders", "total_products", "total_sales").collect()
     # Customer 1 is loaded twice, so its sales count twice.
     assert {tuple(r) for r in rows} == {(1, 2, 2, 60), (2, 1, 1, 10), (None, 2, 2, 30)}
+
+
+def test_country_sales_count_a_customer_loaded_twice_once(star):
+    fact, customers, _ = star
+    rows = comparison.monthly_sales_by_country(fact, customers).select("country", "total_sales", "total_customer", "total_quantity").collect()
+    assert {tuple(r) for r in rows} == {("France", 60, 1, 12), (None, 40, 3, 8)}
