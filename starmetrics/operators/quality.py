@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmetrics.functions.partitions import dealt_out
 from starmetrics.operators import reports, trends
 from starmetrics.sources.tables import FACT_SALES_SCHEMA
 
@@ -26,7 +27,10 @@ def _orphan_keys(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     Computed from per-key line counts, so only one row per key meets the
     dimension's distinct keys.
     """
-    per_key = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
+    lines = fact.where(F.col(key).isNotNull())
+    if key == "customer_key":  # a part of the lines has nearly as many customers as lines
+        lines = dealt_out(lines, key, "order_number")
+    per_key = lines.groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
     known = dimension.where(F.col(key).isNotNull()).select(key).distinct()
     return per_key.join(known, key, "left_anti")
 
@@ -39,7 +43,7 @@ def _repeated(fact: DataFrame) -> DataFrame:
     hashes that meet by chance do no harm.
     """
     hashed = fact.select(*FACT_COLUMNS, F.xxhash64(*FACT_COLUMNS).alias("_hash"))
-    recurring = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("_hash")
+    recurring = dealt_out(hashed.select("_hash"), "_hash").groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("_hash")
     candidates = hashed.join(recurring.hint("shuffle_hash"), "_hash", "left_semi")
     return candidates.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 

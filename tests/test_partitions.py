@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmetrics.functions.partitions import dealt_out
-from starmetrics.operators import comparison, reports
+from starmetrics.operators import comparison, quality, reports
 from starmetrics.sources.tables import DIM_CUSTOMERS_SCHEMA, DIM_PRODUCTS_SCHEMA, FACT_SALES_SCHEMA
 
 AS_OF = dt.date(2025, 1, 1)
@@ -34,6 +34,7 @@ BUILDS = {
     "product_report": lambda f, c, p: reports.product_report(f, p, AS_OF),
     "customer_segments_only": lambda f, c, p: reports.customer_report(f, c, AS_OF, columns=["customer_segment", "age_group"]),
     "monthly_sales_by_country": lambda f, c, p: comparison.monthly_sales_by_country(f, c),
+    "sales_quality_profile": lambda f, c, p: quality.sales_quality_profile(f, c, p),
 }
 
 
