@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from starmetrics.functions import partitions
 from starmetrics.functions.partitions import dealt_out
 from starmetrics.operators import comparison, quality, reports
 from starmetrics.sources.tables import DIM_CUSTOMERS_SCHEMA, DIM_PRODUCTS_SCHEMA, FACT_SALES_SCHEMA
@@ -50,6 +51,15 @@ def test_small_partitions_are_not_merged(spark):
     assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@pytest.mark.parametrize("name", BUILDS)
+def test_more_lines_get_more_tasks(star, monkeypatch, name):
+    fact, customers, products = star
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 1)
+    lines = fact.unionByName(fact).unionByName(fact)
+    plan = BUILDS[name](lines, customers, products)._jdf.queryExecution().executedPlan().toString()
+    assert ", 21), REPARTITION_BY_NUM" in plan and ", 8), REPARTITION_BY_NUM" not in plan
+
+
 def test_orders_and_products_of_unknown_customers_count_once(star):
     fact, customers, _ = star
     rows = reports.customer_report(fact, customers, AS_OF).select("customer_key", "total_orders", "total_products", "total_sales").collect()
